@@ -54,7 +54,7 @@ def parse_published(raw: Column) -> Column:
         m = _month_number(m_raw).cast("string") if named else m_raw
         d = F.regexp_extract(s, pattern, gd)
         text = F.concat(y, F.lit("-"), F.lpad(m, 2, "0"), F.lit("-"), F.lpad(d, 2, "0"))
-        options.append(F.when(s.rlike(pattern), F.try_to_date(text, F.lit("yyyy-MM-dd"))))
+        options.append(F.when(s.rlike(pattern), F.try_to_date(text, "yyyy-MM-dd")))
     return F.coalesce(*options)
 
 

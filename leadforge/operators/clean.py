@@ -176,3 +176,132 @@ def duplicate_audit(raw: DataFrame, as_of: _dt.date) -> DataFrame:
         "date_published",
         F.coalesce(F.col("article_url") == F.col("kept_url"), F.lit(False)).alias("same_url"),
     )
+
+
+# ---- Reference SQL (DuckDB) over a view named raw_records --------------------------------
+
+_SQL_WS = (
+    r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+
+
+def _sql_trim(x: str) -> str:
+    return f"regexp_replace({x}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
+
+
+def _sql_collapse(x: str) -> str:
+    return _sql_trim(f"regexp_replace({x}, '{_SQL_WS}+', ' ', 'g')")
+
+
+_SQL_MONTHS = "['january','february','march','april','may','june','july','august','september','october','november','december']"
+_SQL_ABBR = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
+_D = "(3[01]|[12][0-9]|0[1-9]|[1-9])"
+_M = "(1[0-2]|0[1-9]|[1-9])"
+_T = "(2[0-3]|[01][0-9]|[0-9]):([0-5][0-9]|[0-9]):(6[01]|[0-5][0-9]|[0-9])"
+
+
+def _sql_date_option(pattern: str, y: int, m: int, d: int, month_list: str | None) -> str:
+    mon = f"regexp_extract(s, '{pattern}', {m})"
+    if month_list:
+        mon = f"list_position({month_list}, lower({mon}))::VARCHAR"
+    text = (
+        f"regexp_extract(s, '{pattern}', {y}) || '-' || lpad({mon}, 2, '0') || '-' || "
+        f"lpad(regexp_extract(s, '{pattern}', {d}), 2, '0')"
+    )
+    return f"CASE WHEN regexp_full_match(s, '{pattern}') THEN TRY_CAST({text} AS DATE) END"
+
+
+_SQL_DATE = "coalesce(" + ", ".join(
+    [
+        _sql_date_option(f"(?i)([0-9]{{4}})-{_M}-{_D}T{_T}((?-i:Z)|[+-][0-9][0-9]:?[0-5][0-9])", 1, 2, 3, None),
+        _sql_date_option(f"(?i)([0-9]{{4}})-{_M}-{_D}T{_T}", 1, 2, 3, None),
+        _sql_date_option(f"([0-9]{{4}})-{_M}-{_D}", 1, 2, 3, None),
+        _sql_date_option(f"(?i)([a-z]+) {_D}, ([0-9]{{4}})", 3, 1, 2, _SQL_MONTHS),
+        _sql_date_option(f"(?i)([a-z]+) {_D}, ([0-9]{{4}})", 3, 1, 2, _SQL_ABBR),
+        _sql_date_option(f"(?i){_D} ([a-z]+) ([0-9]{{4}})", 3, 2, 1, _SQL_MONTHS),
+        _sql_date_option(f"(?i){_D} ([a-z]+) ([0-9]{{4}})", 3, 2, 1, _SQL_ABBR),
+        _sql_date_option(f"{_D}/{_M}/([0-9]{{4}})", 3, 2, 1, None),
+        _sql_date_option(f"{_M}/{_D}/([0-9]{{4}})", 3, 1, 2, None),
+    ]
+) + ")"
+
+_AMT = "replace(lower(" + _sql_trim("funding_amount") + "), ',', '')"
+_SQL_SECTOR = "CASE WHEN sec IS NULL OR sec = '' THEN 'Other' " + " ".join(
+    f"WHEN contains(sec, '{k}') THEN '{cat}'" for cat, keys in rules.SECTOR_KEYS for k in keys
+) + " ELSE 'Other' END"
+_SQL_CITY = (
+    "CASE WHEN cty IS NULL OR cty = '' THEN 'Unknown' "
+    + " ".join(f"WHEN cty = '{k}' THEN '{v}'" for k, v in rules.CITY_ALIASES.items())
+    + " ELSE cty END"
+)
+
+NORMALIZED_SQL_CTE = f"""
+r AS (SELECT DISTINCT ingest_seq, startup_name, funding_amount, funding_round, sector, investor_names, city,
+             date_published, article_url, source FROM raw_records),
+a AS (SELECT *, {_AMT} AS amt, {_sql_collapse('date_published')} AS s,
+             lower({_sql_trim('sector')}) AS sec, {_sql_trim('city')} AS cty FROM r),
+b AS (SELECT *, TRY_CAST(nullif(regexp_extract(amt, '[0-9.]*[0-9][0-9.]*', 0), '') AS DECIMAL(30,10)) AS v,
+             (contains(amt, '$') OR contains(amt, 'usd')) AS dollar,
+             (contains(amt, '₹') OR contains(amt, 'inr') OR contains(amt, 'rs')) AS rupee,
+             {_SQL_DATE} AS parsed FROM a),
+n AS (SELECT ingest_seq,
+        nullif(funding_amount, '') AS funding_amount_raw,
+        round(CASE WHEN amt IS NULL OR amt IN ('', 'undisclosed', 'not disclosed', 'n/a', 'na') THEN NULL
+                   WHEN dollar AND (contains(amt, 'bn') OR contains(amt, 'billion')) THEN v * 1000
+                   WHEN dollar THEN v
+                   WHEN rupee AND contains(amt, 'cr') THEN v * 0.12
+                   WHEN rupee AND contains(amt, 'lakh') THEN NULL
+                   WHEN rupee THEN v * 0.12 END, 2)::DOUBLE AS funding_amount_usd_mn,
+        coalesce(parsed, DATE '2024-06-30') AS date_published,
+        parsed IS NULL AS date_was_estimated,
+        {_SQL_SECTOR} AS sector,
+        {_SQL_CITY} AS city,
+        coalesce(nullif(startup_name, ''), 'Unknown Startup') AS startup_name,
+        coalesce(nullif(funding_round, ''), 'Undisclosed') AS funding_round,
+        coalesce(nullif(investor_names, ''), 'Unknown') AS investor_names,
+        nullif(article_url, '') AS article_url,
+        nullif(source, '') AS source,
+        funding_amount AS amount_text
+      FROM b),
+k AS (SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY startup_name, date_published ORDER BY ingest_seq) = 1),
+c AS (SELECT *, sha256(startup_name || '|' || strftime(date_published, '%Y-%m-%d') || '|' || coalesce(article_url, ''))
+             AS id,
+             coalesce(date_diff('day', date_published, DATE '2024-06-30'), 999)::INT AS days_since_funding
+      FROM k)
+"""
+
+NORMALIZE_AMOUNTS_SQL = (
+    f"WITH {NORMALIZED_SQL_CTE} SELECT ingest_seq, amount_text AS funding_amount_raw, funding_amount_usd_mn FROM n"
+)
+NORMALIZE_DATES_SQL = f"WITH {NORMALIZED_SQL_CTE} SELECT ingest_seq, date_published, date_was_estimated FROM n"
+NORMALIZE_SECTORS_SQL = f"WITH {NORMALIZED_SQL_CTE} SELECT ingest_seq, sector FROM n"
+NORMALIZE_CITIES_SQL = f"WITH {NORMALIZED_SQL_CTE} SELECT ingest_seq, city FROM n"
+FILL_MISSING_SQL = """
+SELECT DISTINCT ingest_seq,
+  coalesce(nullif(startup_name, ''), 'Unknown Startup') AS startup_name, nullif(funding_amount, '') AS funding_amount,
+  coalesce(nullif(funding_round, ''), 'Undisclosed') AS funding_round, nullif(sector, '') AS sector,
+  coalesce(nullif(investor_names, ''), 'Unknown') AS investor_names, coalesce(nullif(city, ''), 'Unknown') AS city,
+  nullif(date_published, '') AS date_published, nullif(article_url, '') AS article_url, nullif(source, '') AS source
+FROM raw_records
+"""
+DEDUPLICATE_SQL = f"WITH {NORMALIZED_SQL_CTE} SELECT ingest_seq, startup_name, date_published FROM k"
+ASSIGN_IDS_SQL = f"WITH {NORMALIZED_SQL_CTE} SELECT ingest_seq, id FROM c"
+ADD_FEATURES_SQL = f"""WITH {NORMALIZED_SQL_CTE}
+SELECT ingest_seq, days_since_funding, TIMESTAMP '2024-06-30 00:00:00' AS scraped_at, 0::INT AS lead_score,
+       'Unknown' AS lead_priority FROM c"""
+RAW_TO_CLEAN_LEADS_SQL = f"""WITH {NORMALIZED_SQL_CTE}
+SELECT id, startup_name, funding_amount_raw, funding_amount_usd_mn, funding_round, sector, investor_names, city,
+       date_published, days_since_funding, date_was_estimated, article_url, source, 0::INT AS lead_score,
+       'Unknown' AS lead_priority, TIMESTAMP '2024-06-30 00:00:00' AS scraped_at FROM c"""
+CLEANING_SUMMARY_SQL = f"""WITH {NORMALIZED_SQL_CTE}
+SELECT (SELECT count(*) FROM n)::BIGINT AS rows_loaded,
+       ((SELECT count(*) FROM n) - (SELECT count(*) FROM k))::BIGINT AS duplicates_dropped,
+       (SELECT count(*) FROM k)::BIGINT AS rows_kept,
+       (SELECT count(funding_amount_usd_mn) FROM k)::BIGINT AS amounts_parsed,
+       (SELECT count(*) FILTER (WHERE date_was_estimated) FROM k)::BIGINT AS dates_estimated"""
+DUPLICATE_AUDIT_SQL = f"""WITH {NORMALIZED_SQL_CTE},
+f AS (SELECT *, first_value(ingest_seq) OVER w AS kept_seq, first_value(article_url) OVER w AS kept_url FROM n
+      WINDOW w AS (PARTITION BY startup_name, date_published ORDER BY ingest_seq))
+SELECT ingest_seq AS dropped_seq, kept_seq, startup_name, date_published,
+       coalesce(article_url = kept_url, false) AS same_url FROM f WHERE ingest_seq <> kept_seq"""
