@@ -32,12 +32,21 @@ def amount_mention(card_text: Column) -> Column:
 _NUMBER_RUN = r"[0-9.]*[0-9][0-9.]*"
 
 
+def amount_key(raw: Column) -> Column:
+    """The text the amount rules test: trimmed, lower-cased, commas removed."""
+    return F.regexp_replace(F.lower(utrim(raw)), ",", "")
+
+
 def usd_millions(raw: Column, inr_rate: str = rules.INR_CRORE_TO_USD_MN) -> Column:
-    """Raw amount text to US dollar millions (2 decimals), or null when unknown.
+    """Raw amount text to US dollar millions (2 decimals), or null when unknown."""
+    return usd_millions_of_key(amount_key(raw), inr_rate)
+
+
+def usd_millions_of_key(s: Column, inr_rate: str = rules.INR_CRORE_TO_USD_MN) -> Column:
+    """USD millions from a prepared amount text (see ``amount_key``).
 
     Arithmetic is exact decimal, rounded half up, then returned as a double.
     """
-    s = F.regexp_replace(F.lower(utrim(raw)), ",", "")
     num = F.regexp_extract(s, _NUMBER_RUN, 0)
     v = F.when(num != "", num.try_cast("decimal(30,10)"))
     rate = F.lit(inr_rate).cast("decimal(4,2)")

@@ -9,19 +9,36 @@ from leadforge import rules
 from leadforge.functions.text import first_listed_word, utrim
 
 
+def sector_key(raw: Column) -> Column:
+    """The text sector keys are tested on: trimmed and lower-cased."""
+    return F.lower(utrim(raw))
+
+
 def sector_category(raw: Column, sector_keys=rules.SECTOR_KEYS, other: str = rules.OTHER_SECTOR) -> Column:
     """Category of the first key, in table order, that is a substring of the lower-cased tag."""
-    s = F.lower(utrim(raw))
-    expr = F.when(s.isNull() | (s == ""), F.lit(other))
-    for category, keys in sector_keys:
-        for key in keys:
-            expr = expr.when(s.contains(key), F.lit(category))
-    return expr.otherwise(F.lit(other))
+    return sector_of_key(sector_key(raw), sector_keys, other)
+
+
+def sector_of_key(s: Column, sector_keys=rules.SECTOR_KEYS, other: str = rules.OTHER_SECTOR) -> Column:
+    """Sector category of a prepared tag text (see ``sector_key``).
+
+    The ordered (key, category) table is one array literal searched with ``filter``, which
+    keeps generated code small however long the table is.
+    """
+    table = F.array(
+        *[F.struct(F.lit(k).alias("key"), F.lit(c).alias("category")) for c, keys in sector_keys for k in keys]
+    )
+    hit = F.try_element_at(F.filter(table, lambda e: s.contains(e["key"])), F.lit(1))["category"]
+    return F.when(s.isNull() | (s == ""), F.lit(other)).otherwise(F.coalesce(hit, F.lit(other)))
 
 
 def canonical_city(raw: Column, aliases=rules.CITY_ALIASES, unknown: str = rules.DEFAULT_CITY) -> Column:
     """Trimmed city with exact aliases mapped; empty gives Unknown."""
-    t = utrim(raw)
+    return city_of_trimmed(utrim(raw), aliases, unknown)
+
+
+def city_of_trimmed(t: Column, aliases=rules.CITY_ALIASES, unknown: str = rules.DEFAULT_CITY) -> Column:
+    """Canonical city of an already trimmed city text."""
     pairs = []
     for k, v in aliases.items():
         pairs += [F.lit(k), F.lit(v)]

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadforge import rules
-from leadforge.functions.amounts import usd_millions
-from leadforge.functions.categories import canonical_city, sector_category
-from leadforge.functions.dates import published_or_as_of
-from leadforge.functions.text import empty_to_null
+from leadforge.functions.amounts import amount_key, usd_millions_of_key
+from leadforge.functions.categories import city_of_trimmed, sector_key, sector_of_key
+from leadforge.functions.dates import with_published_date
+from leadforge.functions.text import empty_to_null, utrim
 from leadforge.schemas import LEAD_COLUMNS, RAW_FIELDS
 
 
@@ -31,29 +31,43 @@ def conform_raw(df: DataFrame) -> DataFrame:
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
-    """Records shipped twice carry the same ``ingest_seq``; keep one of each."""
-    return conform_raw(raw).dropDuplicates(["ingest_seq"])
+    """Records shipped twice carry the same ``ingest_seq`` and are whole copies; keep one.
+
+    ``distinct`` over the projected columns is a hash aggregation (no sort), and copies
+    are equal in every column.
+    """
+    return conform_raw(raw).distinct()
 
 
 def normalize_amounts(df: DataFrame) -> DataFrame:
     """Keep the raw amount text and add ``funding_amount_usd_mn``."""
-    return df.withColumn("funding_amount_raw", F.col("funding_amount")).withColumn(
-        "funding_amount_usd_mn", usd_millions(F.col("funding_amount"))
+    return (
+        df.withColumn("funding_amount_raw", F.col("funding_amount"))
+        .withColumn("_amount_key", amount_key(F.col("funding_amount")))
+        .withColumn("funding_amount_usd_mn", usd_millions_of_key(F.col("_amount_key")))
+        .drop("_amount_key")
     )
 
 
 def normalize_dates(df: DataFrame, as_of: _dt.date) -> DataFrame:
     """Parse ``date_published``; failures become ``as_of`` with ``date_was_estimated``."""
-    d, est = published_or_as_of(F.col("date_published"), as_of)
-    return df.withColumn("date_was_estimated", est).withColumn("date_published", d)
+    return with_published_date(df, "date_published", as_of)
 
 
 def normalize_sectors(df: DataFrame) -> DataFrame:
-    return df.withColumn("sector", sector_category(F.col("sector")))
+    return (
+        df.withColumn("_sector_key", sector_key(F.col("sector")))
+        .withColumn("sector", sector_of_key(F.col("_sector_key")))
+        .drop("_sector_key")
+    )
 
 
 def normalize_cities(df: DataFrame) -> DataFrame:
-    return df.withColumn("city", canonical_city(F.col("city")))
+    return (
+        df.withColumn("_city_trim", utrim(F.col("city")))
+        .withColumn("city", city_of_trimmed(F.col("_city_trim")))
+        .drop("_city_trim")
+    )
 
 
 _FILL = {

@@ -166,3 +166,133 @@ def funding_by_sector_round_job(spark, tables_dir):
 
 def weekly_funding_windows_job(spark, tables_dir):
     return lq.weekly_funding_windows(_leads(spark, tables_dir))
+
+
+# ---- loading ----------------------------------------------------------------------------
+
+
+def _batch(spark, tables_dir):
+    """raw_records cleaned as one batch, keeping ``ingest_seq`` for load order."""
+    from leadforge.schemas import LEAD_COLUMNS
+
+    return _kept(spark, tables_dir).select("ingest_seq", *LEAD_COLUMNS)
+
+
+def insert_if_absent_job(spark, tables_dir):
+    from leadforge.operators import load
+    from leadforge.session import work_path
+
+    path = work_path(spark, "lead_table")
+    return load.load_leads(spark, _batch(spark, tables_dir), _leads(spark, tables_dir), path, "batch")
+
+
+def load_counts_job(spark, tables_dir):
+    from leadforge.operators import load
+
+    return load.load_counts(_batch(spark, tables_dir), _leads(spark, tables_dir))
+
+
+def load_reconciliation_job(spark, tables_dir):
+    from leadforge.operators import load
+
+    return load.load_reconciliation(_batch(spark, tables_dir), _leads(spark, tables_dir))
+
+
+def check_constraints_job(spark, tables_dir):
+    from leadforge.operators import load
+    from leadforge.schemas import LEAD_COLUMNS
+
+    rows = _leads(spark, tables_dir).select(*LEAD_COLUMNS).unionByName(_batch(spark, tables_dir).select(*LEAD_COLUMNS))
+    return load.check_constraints(rows)
+
+
+def load_leads_store_job(spark, tables_dir):
+    """Clean the raw batch, write and re-read it as a CSV lead file, coerce types, check
+    constraints and load it; the result is the inserted rows (load counts in the log)."""
+    from leadforge.operators import load
+    from leadforge.session import work_path
+    from leadforge.sources import leads_csv
+
+    root = work_path(spark, "load_leads_store")
+    batch = _batch(spark, tables_dir)
+    leads_csv.write_leads_csv(batch, f"{root}/cleaned_csv")
+    text = leads_csv.read_leads_csv(spark, f"{root}/cleaned_csv")
+    typed = load.coerce_types(text, RUN_TS)
+    order = batch.select("id", "ingest_seq")
+    typed = typed.join(order, "id")
+    inserted = load.load_leads(spark, typed, _leads(spark, tables_dir), f"{root}/lead_table", "csv_batch")
+    return inserted
+
+
+def write_leads_csv_job(spark, tables_dir):
+    from leadforge.session import work_path
+    from leadforge.sources import leads_csv
+
+    path = work_path(spark, "leads_csv")
+    leads_csv.write_leads_csv(_leads(spark, tables_dir), path)
+    leads_csv.write_leads_csv(_leads(spark, tables_dir), path)
+    return leads_csv.read_leads_csv(spark, path)
+
+
+def read_leads_csv_job(spark, tables_dir):
+    from leadforge.session import work_path
+    from leadforge.sources import leads_csv
+
+    path = work_path(spark, "leads_csv")
+    leads_csv.write_leads_csv(_leads(spark, tables_dir), path)
+    return leads_csv.read_leads_csv(spark, path)
+
+
+def write_raw_json_job(spark, tables_dir):
+    from leadforge.schemas import RAW_SCHEMA
+    from leadforge.session import work_path
+    from leadforge.sources import raw_json
+
+    path = work_path(spark, "raw_snapshot")
+    records = _normalized(spark, tables_dir)
+    raw_json.write_raw_json(records, path)
+    raw_json.write_raw_json(records, path)
+    return raw_json.read_raw_json(spark, path, arrays=False).select(*RAW_SCHEMA.fieldNames())
+
+
+def lead_table_io_job(spark, tables_dir):
+    from leadforge.session import work_path
+    from leadforge.sources import lead_table
+
+    path = work_path(spark, "lead_table")
+    lead_table.create_lead_table(spark, path)
+    lead_table.create_lead_table(spark, path)
+    lead_table.append_leads(_leads(spark, tables_dir), path, "initial")
+    return lead_table.scan_leads(spark, path)
+
+
+def export_leads_csv_job(spark, tables_dir):
+    """The export lines of the default ranked page, also written as startup_funding_<date>.csv."""
+    from leadforge.session import work_path
+    from leadforge.sources import leads_csv
+
+    page = lq.ranked_page(_leads(spark, tables_dir), 1, 20, **DEFAULT_FILTERS)
+    lines = leads_csv.export_lines(page)
+    leads_csv.write_export(lines, work_path(spark, "export"), _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d"))
+    return lines
+
+
+# ---- raw archive ------------------------------------------------------------------------
+
+
+def conform_schema_job(spark, tables_dir):
+    from leadforge.operators import archive
+
+    return archive.conform_documents(read_table(spark, tables_dir, "raw_docs"))
+
+
+def upsert_raw_archive_job(spark, tables_dir):
+    """Merge raw_docs into the archive and write the new snapshot (the input stays as is)."""
+    from leadforge.operators import archive
+    from leadforge.session import work_path
+
+    docs = read_table(spark, tables_dir, "raw_docs")
+    merged = archive.upsert_archive(docs, read_table(spark, tables_dir, "archive_snapshot"), RUN_TS)
+    path = work_path(spark, "archive_snapshot")
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
