@@ -296,3 +296,81 @@ def upsert_raw_archive_job(spark, tables_dir):
     path = work_path(spark, "archive_snapshot")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---- reports --------------------------------------------------------------------------------
+
+
+def investor_leaderboard_job(spark, tables_dir):
+    from leadforge.operators import analytics
+
+    return analytics.investor_leaderboard(_leads(spark, tables_dir))
+
+
+def co_investor_pairs_job(spark, tables_dir):
+    from leadforge.operators import analytics
+
+    return analytics.co_investor_pairs(_leads(spark, tables_dir))
+
+
+def approx_frequent_investors_job(spark, tables_dir):
+    from leadforge.operators import analytics
+
+    return analytics.approx_frequent_investors(_raw(spark, tables_dir))
+
+
+def approx_distinct_startups_job(spark, tables_dir):
+    from leadforge.operators import analytics
+
+    return analytics.approx_distinct_startups(_leads(spark, tables_dir))
+
+
+def approx_amount_quantiles_job(spark, tables_dir):
+    from leadforge.operators import analytics
+
+    return analytics.approx_amount_quantiles(_leads(spark, tables_dir))
+
+
+def archive_lead_gaps_job(spark, tables_dir):
+    from leadforge.operators import analytics
+
+    return analytics.archive_lead_gaps(read_table(spark, tables_dir, "archive_snapshot"), _leads(spark, tables_dir))
+
+
+def data_quality_report_job(spark, tables_dir):
+    from leadforge.operators import analytics
+
+    return analytics.data_quality_report(_raw(spark, tables_dir), read_table(spark, tables_dir, "news_sources"), AS_OF)
+
+
+def late_arrival_report_job(spark, tables_dir):
+    from leadforge.operators import analytics
+
+    return analytics.late_arrival_report(_raw(spark, tables_dir))
+
+
+def resolve_lead_lookups_job(spark, tables_dir):
+    from leadforge.operators import analytics
+
+    return analytics.lead_lookups(read_table(spark, tables_dir, "api_requests"), _leads(spark, tables_dir))
+
+
+def answer_page_requests_job(spark, tables_dir):
+    from leadforge.operators import analytics
+
+    return analytics.answer_page_requests(read_table(spark, tables_dir, "api_requests"), _leads(spark, tables_dir))
+
+
+def startup_entity_groups_job(spark, tables_dir):
+    from leadforge.operators import analytics
+
+    return analytics.startup_entity_groups(_raw(spark, tables_dir), read_table(spark, tables_dir, "news_sources"))
+
+
+def refresh_recency_job(spark, tables_dir):
+    """Write the refreshed lead table snapshot and report the recency change per lead."""
+    from leadforge.session import work_path
+
+    leads = _leads(spark, tables_dir)
+    lq.refresh_recency(leads, AS_OF).write.mode("overwrite").parquet(work_path(spark, "leads_refreshed"))
+    return lq.recency_changes(leads, AS_OF)
