@@ -374,3 +374,100 @@ def refresh_recency_job(spark, tables_dir):
     leads = _leads(spark, tables_dir)
     lq.refresh_recency(leads, AS_OF).write.mode("overwrite").parquet(work_path(spark, "leads_refreshed"))
     return lq.recency_changes(leads, AS_OF)
+
+
+# ---- pages and crawl runs -----------------------------------------------------------------
+
+
+def _pages(spark, tables_dir):
+    return read_table(spark, tables_dir, "fetched_pages")
+
+
+def _sources(spark, tables_dir):
+    return read_table(spark, tables_dir, "news_sources")
+
+
+def _fields(spark, tables_dir):
+    from leadforge.operators import crawl
+
+    return crawl.page_cards(_pages(spark, tables_dir), _sources(spark, tables_dir))
+
+
+def split_cards_job(spark, tables_dir):
+    return _fields(spark, tables_dir).select("page_id", "card_pos", "tag")
+
+
+def card_text_job(spark, tables_dir):
+    return _fields(spark, tables_dir).select("page_id", "card_pos", "card_text")
+
+
+def extract_name_job(spark, tables_dir):
+    return _fields(spark, tables_dir).select("page_id", "card_pos", "name_raw")
+
+
+def normalize_name_job(spark, tables_dir):
+    return _fields(spark, tables_dir).select("page_id", "card_pos", F.col("_name").alias("startup_name"))
+
+
+def extract_amount_job(spark, tables_dir):
+    return _fields(spark, tables_dir).select("page_id", "card_pos", F.col("_amount").alias("funding_amount"))
+
+
+def extract_round_job(spark, tables_dir):
+    return _fields(spark, tables_dir).select("page_id", "card_pos", F.col("_round").alias("funding_round"))
+
+
+def extract_sector_job(spark, tables_dir):
+    return _fields(spark, tables_dir).select("page_id", "card_pos", F.col("_sector").alias("sector"))
+
+
+def extract_investors_job(spark, tables_dir):
+    return _fields(spark, tables_dir).select("page_id", "card_pos", F.col("_investors").alias("investor_names"))
+
+
+def extract_city_job(spark, tables_dir):
+    return _fields(spark, tables_dir).select("page_id", "card_pos", F.col("_city").alias("city"))
+
+
+def extract_date_job(spark, tables_dir):
+    return _fields(spark, tables_dir).select("page_id", "card_pos", F.col("_date").alias("date_published"))
+
+
+def resolve_url_job(spark, tables_dir):
+    return _fields(spark, tables_dir).select("page_id", "card_pos", F.col("_url").alias("article_url"))
+
+
+def extract_records_job(spark, tables_dir):
+    from leadforge.operators import extract
+
+    return extract.records(_fields(spark, tables_dir))
+
+
+def crawl_stats_job(spark, tables_dir):
+    from leadforge.operators import crawl
+
+    return crawl.crawl_stats(_pages(spark, tables_dir))
+
+
+def source_fallback_job(spark, tables_dir):
+    from leadforge.operators import crawl
+
+    return crawl.source_fallback(_pages(spark, tables_dir), _sources(spark, tables_dir))
+
+
+def run_summary_job(spark, tables_dir):
+    from leadforge.operators import crawl
+
+    return crawl.run_summary(_pages(spark, tables_dir), _sources(spark, tables_dir))
+
+
+def pages_to_raw_records_job(spark, tables_dir):
+    """Records each crawl run keeps, written as the raw JSON snapshot (crawl statistics are
+    written beside it); returns the snapshot's records."""
+    from leadforge.operators import crawl
+    from leadforge.session import work_path
+    root = work_path(spark, "crawl")
+    recs = crawl.run_records(_pages(spark, tables_dir), _sources(spark, tables_dir))
+    recs.write.mode("overwrite").option("ignoreNullFields", False).json(f"{root}/raw_snapshot")
+    crawl.crawl_stats(_pages(spark, tables_dir)).write.mode("overwrite").parquet(f"{root}/crawl_stats")
+    return spark.read.schema(recs.schema).json(f"{root}/raw_snapshot")
