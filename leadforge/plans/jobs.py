@@ -471,3 +471,134 @@ def pages_to_raw_records_job(spark, tables_dir):
     recs.write.mode("overwrite").option("ignoreNullFields", False).json(f"{root}/raw_snapshot")
     crawl.crawl_stats(_pages(spark, tables_dir)).write.mode("overwrite").parquet(f"{root}/crawl_stats")
     return spark.read.schema(recs.schema).json(f"{root}/raw_snapshot")
+
+
+# ---- lead model -----------------------------------------------------------------------------
+
+
+def _labelled(spark, tables_dir):
+    from leadforge.operators import model
+
+    return model.with_rule_labels(_leads(spark, tables_dir))
+
+
+def rule_labels_job(spark, tables_dir):
+    return _labelled(spark, tables_dir).select("id", "points", "label")
+
+
+def prepare_features_job(spark, tables_dir):
+    from leadforge.operators import model
+
+    leads = _leads(spark, tables_dir)
+    feats = model.fit_features(leads)
+    return model.features_long(leads, feats, model.feature_names(feats))
+
+
+def train_test_split_job(spark, tables_dir):
+    from leadforge.operators import model
+
+    return model.train_test_split(_labelled(spark, tables_dir)).select("id", "label", "holdout")
+
+
+def class_weights_job(spark, tables_dir):
+    from leadforge.operators import model
+
+    return model.class_weights(_labelled(spark, tables_dir))
+
+
+def train_lead_model(spark, tables_dir, bundle_path: str | None = None):
+    """Train on stored_leads: labels, split, weights, forest; save the bundle, log the
+    holdout report and top features. Returns (model, split rows, predictions)."""
+    from leadforge.operators import model
+    from leadforge.session import work_path
+
+    leads = _leads(spark, tables_dir)
+    split = model.train_test_split(model.with_rule_labels(leads)).persist()
+    lead_model = model.train(split, leads)
+    lead_model.save(bundle_path or work_path(spark, "lead_model"))
+    pred = lead_model.predict(split)
+    for r in model.classification_report(pred.filter("holdout")).collect():
+        model.log.info("holdout %s", r.asDict())
+    model.log.info("top features %s", sorted(lead_model.feature_importances(), key=lambda t: (-t[1], t[0]))[:10])
+    return lead_model, split, pred
+
+
+def train_lead_model_job(spark, tables_dir):
+    _model, _split, pred = train_lead_model(spark, tables_dir)
+    return pred.select("id", "label", "holdout", "predicted", "p_high")
+
+
+def classification_report_job(spark, tables_dir):
+    from leadforge.operators import model
+
+    _model, _split, pred = train_lead_model(spark, tables_dir)
+    return model.classification_report(pred.filter("holdout"))
+
+
+def feature_importances_job(spark, tables_dir):
+    lead_model, _split, _pred = train_lead_model(spark, tables_dir)
+    ranked = sorted(lead_model.feature_importances(), key=lambda t: (-t[1], t[0]))[:10]
+    rows = [(i + 1, n, float(v)) for i, (n, v) in enumerate(ranked)]
+    return spark.createDataFrame(rows, "rank int, feature string, importance double")
+
+
+def model_persistence_job(spark, tables_dir):
+    from leadforge.operators import model
+    from leadforge.session import work_path
+
+    path = work_path(spark, "lead_model")
+    lead_model, _split, _pred = train_lead_model(spark, tables_dir, path)
+    lead_model.save(path)
+    loaded = model.LeadModel.load(path)
+    leads = _leads(spark, tables_dir).select("id", "funding_amount_usd_mn", "days_since_funding", "sector", "funding_round")
+    a = loaded.predict(leads).select("id", "predicted", "p_high")
+    b = lead_model.predict(leads).select("id", F.col("predicted").alias("_p"), F.col("p_high").alias("_h"))
+    return a.join(b, "id").select(
+        "id", "predicted", "p_high", ((F.col("predicted") == F.col("_p")) & (F.col("p_high") == F.col("_h"))).alias("same")
+    )
+
+
+def _cleaned_batch_features(spark, tables_dir):
+    from leadforge.schemas import LEAD_COLUMNS
+
+    return _kept(spark, tables_dir).select(*LEAD_COLUMNS)
+
+
+def align_features_job(spark, tables_dir):
+    from leadforge.operators import model
+
+    feats = model.fit_features(_leads(spark, tables_dir))
+    return model.features_long(_cleaned_batch_features(spark, tables_dir), feats, model.feature_names(feats))
+
+
+def score_leads_job(spark, tables_dir):
+    from leadforge.operators import model
+
+    lead_model, _split, _pred = train_lead_model(spark, tables_dir)
+    scored = model.score(lead_model, _cleaned_batch_features(spark, tables_dir))
+    return scored.select("id", "lead_priority", "p_high", "lead_score")
+
+
+def model_rule_agreement_job(spark, tables_dir):
+    from leadforge.operators import model
+
+    lead_model, _split, _pred = train_lead_model(spark, tables_dir)
+    pred = lead_model.predict(model.with_rule_labels(_leads(spark, tables_dir)))
+    counts = pred.groupBy("label", "predicted").agg(F.count("*").alias("rows"))
+    total = counts.agg(F.sum("rows")).scalar()
+    return counts.select("label", "predicted", "rows", (F.col("rows") / total).cast("double").alias("share"))
+
+
+def rescore_stored_leads_job(spark, tables_dir):
+    """Score every stored lead with the saved model and write a new lead table snapshot."""
+    from leadforge.operators import model
+    from leadforge.schemas import LEAD_COLUMNS
+    from leadforge.session import work_path
+
+    bundle = work_path(spark, "lead_model")
+    train_lead_model(spark, tables_dir, bundle)
+    loaded = model.LeadModel.load(bundle)
+    scored = model.score(loaded, _leads(spark, tables_dir)).select(*LEAD_COLUMNS)
+    path = work_path(spark, "leads_rescored")
+    scored.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
