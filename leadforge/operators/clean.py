@@ -22,12 +22,17 @@ from leadforge.functions.text import empty_to_null, utrim
 from leadforge.schemas import LEAD_COLUMNS, RAW_FIELDS
 
 
-def conform_raw(df: DataFrame) -> DataFrame:
-    """``ingest_seq`` and the nine raw columns in fixed order; absent ones are null strings."""
-    cols = [F.col("ingest_seq").cast("bigint").alias("ingest_seq")]
+def conform_raw(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``ingest_seq``, the nine raw columns in fixed order (absent ones as null strings) and
+    any ``keep`` columns. ``ingest_seq`` is any sortable load-order value (a number, or a
+    struct such as (run, page, card))."""
+    seq = F.col("ingest_seq")
+    if dict(df.dtypes).get("ingest_seq") in ("int", "bigint", "string", "double"):
+        seq = seq.cast("bigint")
+    cols = [seq.alias("ingest_seq")]
     for f in RAW_FIELDS:
         cols.append(F.col(f).cast("string").alias(f) if f in df.columns else F.lit(None).cast("string").alias(f))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
@@ -147,10 +152,15 @@ def normalize(df: DataFrame, as_of: _dt.date) -> DataFrame:
 
 
 def clean_records(
-    raw: DataFrame, as_of: _dt.date, run_ts: _dt.datetime, dedup_keys=("startup_name", "date_published")
+    raw: DataFrame,
+    as_of: _dt.date,
+    run_ts: _dt.datetime,
+    dedup_keys=("startup_name", "date_published"),
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Raw records (already once per ``ingest_seq``) to lead rows, keeping ``ingest_seq``."""
-    normalized = normalize(conform_raw(raw), as_of)
+    """Raw records (already once per ``ingest_seq``) to lead rows, keeping ``ingest_seq``
+    and the ``keep`` columns (add a batch column to ``dedup_keys`` to clean batches apart)."""
+    normalized = normalize(conform_raw(raw, keep), as_of)
     kept = deduplicate(normalized, dedup_keys)
     return kept.transform(lambda d: add_features(d, as_of, run_ts)).transform(assign_ids)
 

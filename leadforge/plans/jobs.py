@@ -602,3 +602,52 @@ def rescore_stored_leads_job(spark, tables_dir):
     path = work_path(spark, "leads_rescored")
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---- streaming --------------------------------------------------------------------------------
+
+
+def incremental_raw_ingest_job(spark, tables_dir):
+    """Stream raw_records through cleaning, scoring (model trained on stored_leads and
+    saved first) and insert-if-absent against stored_leads; returns the appended rows."""
+    from leadforge.session import work_path
+    from leadforge.streaming.ingest import incremental_ingest
+
+    root = work_path(spark, "ingest")
+    train_lead_model(spark, tables_dir, f"{root}/model")
+    return incremental_ingest(
+        spark,
+        f"{tables_dir.rstrip('/')}/raw_records.parquet",
+        _leads(spark, tables_dir),
+        f"{root}/model",
+        f"{root}/lead_table",
+        f"{root}/checkpoint",
+        AS_OF,
+        RUN_TS,
+    )
+
+
+def stream_archive_upsert_job(spark, tables_dir):
+    from leadforge.session import work_path
+    from leadforge.streaming.archive_stream import stream_archive_upsert
+
+    return stream_archive_upsert(
+        spark,
+        f"{tables_dir.rstrip('/')}/raw_docs.parquet",
+        read_table(spark, tables_dir, "archive_snapshot"),
+        work_path(spark, "archive_stream"),
+    )
+
+
+def stream_crawl_health_job(spark, tables_dir):
+    from leadforge.session import work_path
+    from leadforge.streaming.monitors import stream_crawl_health
+
+    return stream_crawl_health(spark, f"{tables_dir.rstrip('/')}/fetched_pages.parquet", work_path(spark, "crawl_health"))
+
+
+def stream_source_kpis_job(spark, tables_dir):
+    from leadforge.session import work_path
+    from leadforge.streaming.monitors import stream_source_kpis
+
+    return stream_source_kpis(spark, f"{tables_dir.rstrip('/')}/raw_records.parquet", work_path(spark, "source_kpis"))
