@@ -183,7 +183,7 @@ def insert_if_absent_job(spark, tables_dir):
     from leadforge.session import work_path
 
     path = work_path(spark, "lead_table")
-    return load.load_leads(spark, _batch(spark, tables_dir), _leads(spark, tables_dir), path, "batch")
+    return load.load_leads(spark, _batch(spark, tables_dir), _leads(spark, tables_dir), path, "batch", check=False)
 
 
 def load_counts_job(spark, tables_dir):
@@ -651,3 +651,24 @@ def stream_source_kpis_job(spark, tables_dir):
     from leadforge.streaming.monitors import stream_source_kpis
 
     return stream_source_kpis(spark, f"{tables_dir.rstrip('/')}/raw_records.parquet", work_path(spark, "source_kpis"))
+
+
+def batch_refresh_run_job(spark, tables_dir):
+    """The whole batch over the fetch log; returns the leads this run inserted."""
+    from leadforge.plans.batch import batch_refresh
+    from leadforge.session import work_path
+
+    root = work_path(spark, "batch_run")
+    inserted, _counts = batch_refresh(
+        spark,
+        _pages(spark, tables_dir),
+        _sources(spark, tables_dir),
+        _leads(spark, tables_dir),
+        read_table(spark, tables_dir, "raw_docs"),
+        read_table(spark, tables_dir, "archive_snapshot"),
+        root,
+        f"{root}/lead_table",
+        AS_OF,
+        RUN_TS,
+    )
+    return inserted

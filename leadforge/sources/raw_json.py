@@ -19,7 +19,7 @@ class EmptyInputError(ValueError):
 def read_raw_json(spark: SparkSession, path: str, arrays: bool = True) -> DataFrame:
     """Read raw records; a missing path, an empty file or zero records is an error."""
     reader = spark.read.schema(RAW_SCHEMA).option("mode", "FAILFAST").option("encoding", "UTF-8")
-    df = reader.option("multiLine", arrays).json(path)
+    df = reader.option("multiLine", arrays).json(path).select(*RAW_SCHEMA.fieldNames())
     if df.isEmpty():
         raise EmptyInputError(f"no raw records in {path}")
     return df
