@@ -1,0 +1,70 @@
+"""Queries against their DuckDB reference SQL on the smallest sample tables."""
+
+import math
+import os
+
+import duckdb
+import pytest
+
+from leadforge.operators import analytics, clean, lead_queries, load
+from leadforge.plans import jobs
+
+CASES = [
+    (jobs.normalize_amounts_job, clean.NORMALIZE_AMOUNTS_SQL),
+    (jobs.normalize_dates_job, clean.NORMALIZE_DATES_SQL),
+    (jobs.normalize_sectors_job, clean.NORMALIZE_SECTORS_SQL),
+    (jobs.normalize_cities_job, clean.NORMALIZE_CITIES_SQL),
+    (jobs.fill_missing_job, clean.FILL_MISSING_SQL),
+    (jobs.raw_to_clean_leads_job, clean.RAW_TO_CLEAN_LEADS_SQL),
+    (jobs.cleaning_summary_job, clean.CLEANING_SUMMARY_SQL),
+    (jobs.duplicate_audit_job, clean.DUPLICATE_AUDIT_SQL),
+    (jobs.load_reconciliation_job, load.LOAD_RECONCILIATION_SQL),
+    (jobs.top_sectors_job, lead_queries.TOP_SECTORS_SQL),
+    (jobs.funding_trend_job, lead_queries.FUNDING_TREND_SQL),
+    (jobs.facet_values_job, lead_queries.FACET_VALUES_SQL),
+    (jobs.ranked_page_job, lead_queries.RANKED_PAGE_SQL),
+    (jobs.lead_report_job, lead_queries.LEAD_REPORT_SQL),
+    (jobs.funding_by_sector_round_job, lead_queries.FUNDING_BY_SECTOR_ROUND_SQL),
+    (jobs.top_leads_per_sector_job, lead_queries.TOP_LEADS_PER_SECTOR_SQL),
+    (jobs.investor_leaderboard_job, analytics.INVESTOR_LEADERBOARD_SQL),
+    (jobs.co_investor_pairs_job, analytics.CO_INVESTOR_PAIRS_SQL),
+    (jobs.late_arrival_report_job, analytics.LATE_ARRIVAL_REPORT_SQL),
+    (jobs.answer_page_requests_job, analytics.ANSWER_PAGE_REQUESTS_SQL),
+]
+TABLES = ["raw_records", "stored_leads", "api_requests", "archive_snapshot"]
+
+
+def _norm(v):
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if isinstance(v, float):
+        return round(v, 6)
+    if hasattr(v, "as_tuple"):
+        return round(float(v), 6)
+    return str(v) if not isinstance(v, (int, bool, str)) else v
+
+
+@pytest.fixture(scope="module")
+def con(sf_small):
+    c = duckdb.connect()
+    for t in TABLES:
+        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf_small, t + '.parquet')}')")
+    return c
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
+def test_matches_reference_sql(spark, sf_small, con, job, sql):
+    got = job(spark, sf_small)
+    cur = con.execute(sql)
+    assert got.columns == [d[0] for d in cur.description]
+    want = sorted((tuple(_norm(v) for v in r) for r in cur.fetchall()), key=repr)
+    have = sorted((tuple(_norm(v) for v in r) for r in got.collect()), key=repr)
+    assert have == want
+
+
+def test_approximate_distinct_within_bounds(spark, sf_small, con):
+    got = {r["sector"]: r for r in jobs.approx_distinct_startups_job(spark, sf_small).collect()}
+    for sector, exact, rows in con.execute(analytics.APPROX_DISTINCT_STARTUPS_EXACT_SQL).fetchall():
+        r = got[sector]
+        assert r["rows"] == rows
+        assert abs(r["distinct_names"] - exact) <= (0.05 * exact if exact > 1000 else 2)
