@@ -101,14 +101,26 @@ def first_per_key(df: DataFrame, keys: list[str], order_col: str = "ingest_seq")
     return df.groupBy(*keys).agg(F.min(order_col).alias("kept_seq"))
 
 
-def deduplicate(df: DataFrame, keys=("startup_name", "date_published")) -> DataFrame:
-    """Keep the first record (lowest ``ingest_seq``) per exact key.
+def keep_first(df: DataFrame, keys, order_col: str = "ingest_seq", count_col: str | None = None) -> DataFrame:
+    """The first row (lowest ``order_col``) of every key, in one aggregation.
 
-    The first ``ingest_seq`` of every key is found by aggregation, and rows are kept by a
-    semi join on that unique sequence number, so hot keys never skew a task.
+    ``min_by`` over the whole row is combined map-side, so a key holding a large share of
+    the rows is reduced in every task before the shuffle and never gathered whole. With
+    ``count_col`` the number of rows per key is kept too.
     """
-    firsts = first_per_key(df, list(keys)).select(F.col("kept_seq").alias("ingest_seq"))
-    return df.join(firsts, "ingest_seq", "left_semi")
+    keys = list(keys)
+    others = [c for c in df.columns if c not in keys]
+    aggs = [F.min_by(F.struct(*others), F.col(order_col)).alias("_first")]
+    if count_col:
+        aggs.append(F.count("*").alias(count_col))
+    firsts = df.groupBy(*keys).agg(*aggs)
+    extra = [count_col] if count_col else []
+    return firsts.select(*keys, "_first.*", *extra).select(*df.columns, *extra)
+
+
+def deduplicate(df: DataFrame, keys=("startup_name", "date_published")) -> DataFrame:
+    """Keep the first record (lowest ``ingest_seq``) per exact key."""
+    return keep_first(df, keys)
 
 
 def add_features(df: DataFrame, as_of: _dt.date, run_ts: _dt.datetime) -> DataFrame:
@@ -171,19 +183,20 @@ def clean_leads(raw: DataFrame, as_of: _dt.date, run_ts: _dt.datetime) -> DataFr
 
 
 def cleaning_summary(raw: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Rows loaded, duplicates dropped, rows kept, amounts parsed and dates estimated."""
-    normalized = normalize(distinct_records(raw), as_of)
-    firsts = first_per_key(normalized, ["startup_name", "date_published"])
-    flags = firsts.select(F.col("kept_seq").alias("ingest_seq"), F.lit(True).alias("kept"))
-    flagged = normalized.join(flags, "ingest_seq", "left")
-    kept = F.coalesce(F.col("kept"), F.lit(False))
-    return flagged.agg(
-        F.count("*").alias("rows_loaded"),
-        F.count_if(~kept).alias("duplicates_dropped"),
-        F.count_if(kept).alias("rows_kept"),
-        F.count_if(kept & F.col("funding_amount_usd_mn").isNotNull()).alias("amounts_parsed"),
-        F.count_if(kept & F.col("date_was_estimated")).alias("dates_estimated"),
+    """Rows loaded, duplicates dropped, rows kept, amounts parsed and dates estimated,
+    from one aggregation of the kept rows that also counts each key's rows."""
+    normalized = normalize(distinct_records(raw), as_of).select(
+        "ingest_seq", "startup_name", "date_published", "funding_amount_usd_mn", "date_was_estimated"
     )
+    kept = keep_first(normalized, ["startup_name", "date_published"], count_col="_rows")
+    return kept.agg(
+        F.sum("_rows").alias("rows_loaded"),
+        (F.sum("_rows") - F.count("*")).alias("duplicates_dropped"),
+        F.count("*").alias("rows_kept"),
+        F.count("funding_amount_usd_mn").alias("amounts_parsed"),
+        F.count_if(F.col("date_was_estimated")).alias("dates_estimated"),
+    ).select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
+               ["rows_loaded", "duplicates_dropped", "rows_kept", "amounts_parsed", "dates_estimated"]])
 
 
 def duplicate_audit(raw: DataFrame, as_of: _dt.date) -> DataFrame:

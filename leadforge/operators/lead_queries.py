@@ -43,7 +43,8 @@ def lead_filter(
         if value is not None and value != "":
             cond = cond & (F.col(name) == F.lit(value))
     if min_score is not None:
-        cond = cond & F.coalesce(F.col("lead_score") >= F.lit(min_score), F.lit(False))
+        # a null score fails the comparison; kept as a plain predicate so it reaches the scan
+        cond = cond & (F.col("lead_score") >= F.lit(min_score))
     return cond
 
 
