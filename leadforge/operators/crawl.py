@@ -59,19 +59,23 @@ def site_names(sources: DataFrame) -> list[str]:
 
 
 def page_cards(pages: DataFrame, sources: DataFrame) -> DataFrame:
-    """Extracted fields of every card of every status-200 page (once per page)."""
+    """Extracted fields of every card of every status-200 page (once per page). The page's
+    run, source, base URL and number ride along through the parse, so no join is needed."""
     good = distinct_pages(pages, with_html=True).filter((F.col("status") == 200) & F.col("html").isNotNull())
-    cards = html_cards.split_cards(good)
-    meta = good.select("page_id", "run_id", "source", "base_url", "page_num")
-    return extract.extract_fields(cards.join(meta, "page_id"), site_names(sources))
+    cards = html_cards.split_cards(good, keep=("run_id", "source", "base_url", "page_num"))
+    return extract.extract_fields(cards, site_names(sources))
 
 
 def usable_records(pages: DataFrame, sources: DataFrame) -> DataFrame:
-    """Raw records of status-200 pages before their source's first block, with run_id."""
+    """Raw records of status-200 pages before their source's first block, with run_id.
+
+    The parsed records are checkpointed once: every caller uses them more than once, and
+    parsing is the most expensive step of the crawl jobs.
+    """
     fields = page_cards(pages, sources)
     counted = counted_pages(pages).filter("counted").select("page_id")
     usable = fields.join(counted, "page_id", "left_semi")
-    return extract.records(usable).join(fields.select("page_id", "card_pos", "run_id"), ["page_id", "card_pos"])
+    return extract.records(usable, keep=("run_id",)).checkpoint(eager=True)
 
 
 def source_fallback(pages: DataFrame, sources: DataFrame, recs: DataFrame | None = None) -> DataFrame:

@@ -81,8 +81,8 @@ def extract_fields(cards: DataFrame, site_names: list[str]) -> DataFrame:
     )
 
 
-def records(fields: DataFrame) -> DataFrame:
-    """The nine raw fields with their defaults for null or empty values."""
+def records(fields: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The nine raw fields with their defaults for null or empty values (plus ``keep``)."""
     def dflt(c: str, default: str) -> Column:
         return F.coalesce(_non_empty(F.col(c)), F.lit(default))
 
@@ -98,4 +98,5 @@ def records(fields: DataFrame) -> DataFrame:
         _non_empty(F.col("_date")).alias("date_published"),
         F.coalesce(_non_empty(F.col("_url")), F.col("base_url")).alias("article_url"),
         F.col("source").alias("source"),
+        *keep,
     )

@@ -162,40 +162,48 @@ def parse_cards(html: str):
     return out, page_title, page_time, meta_time
 
 
-def _cards_of_batches(batches):
+_CARD_ARROW = [
+    pa.field("page_id", pa.int64()),
+    pa.field("card_pos", pa.int32()),
+    *[pa.field(n, pa.string()) for n in ["tag", "card_text", "h2", "h3", "page_title", "href"]],
+    pa.field("tag_texts", pa.list_(pa.string())),
+    *[pa.field(n, pa.string()) for n in ["card_time", "page_time", "meta_time"]],
+]
+
+
+def _cards_of_batches(keep):
     names = [f.name for f in CARD_SCHEMA.fields]
-    arrow_schema = pa.schema(
-        [
-            pa.field("page_id", pa.int64()),
-            pa.field("card_pos", pa.int32()),
-            *[pa.field(n, pa.string()) for n in ["tag", "card_text", "h2", "h3", "page_title", "href"]],
-            pa.field("tag_texts", pa.list_(pa.string())),
-            *[pa.field(n, pa.string()) for n in ["card_time", "page_time", "meta_time"]],
-        ]
-    )
-    for batch in batches:
-        cols = {n: [] for n in names}
-        ids = batch.column("page_id").to_pylist()
-        htmls = batch.column("html").to_pylist()
-        for page_id, html in zip(ids, htmls):
-            if html is None:
-                continue
-            try:
-                cards, title, page_time, meta_time = parse_cards(html)
-            except Exception:  # a bad page yields no cards instead of failing the task
-                continue
-            for pos, (tag, text, h2, h3, href, tags, card_time) in enumerate(cards):
-                for n, v in zip(
-                    names,
-                    (page_id, pos, tag, text, h2, h3, title, href, tags, card_time, page_time, meta_time),
-                ):
-                    cols[n].append(v)
-        yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
-
-
-def split_cards(pages: DataFrame) -> DataFrame:
-    """One row per card of each page (``page_id``, ``html`` columns), as ``CARD_SCHEMA``.
-
-    Only the two columns cross into Python, in Arrow batches.
+
+    def run(batches):
+        for batch in batches:
+            cols = {n: [] for n in names + list(keep)}
+            ids = batch.column("page_id").to_pylist()
+            htmls = batch.column("html").to_pylist()
+            kept = [batch.column(k).to_pylist() for k in keep]
+            for i, (page_id, html) in enumerate(zip(ids, htmls)):
+                if html is None:
+                    continue
+                try:
+                    cards, title, page_time, meta_time = parse_cards(html)
+                except Exception:  # a bad page yields no cards instead of failing the task
+                    continue
+                for pos, (tag, text, h2, h3, href, tags, card_time) in enumerate(cards):
+                    values = (page_id, pos, tag, text, h2, h3, title, href, tags, card_time, page_time, meta_time)
+                    for n, v in zip(names, values):
+                        cols[n].append(v)
+                    for k, col in zip(keep, kept):
+                        cols[k].append(col[i])
+            schema = pa.schema(_CARD_ARROW + [batch.schema.field(k) for k in keep])
+            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+
+    return run
+
+
+def split_cards(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per card of each page (``page_id``, ``html`` and the ``keep`` columns), as
+    ``CARD_SCHEMA`` plus the ``keep`` columns repeated on every card of their page.
+
+    Only these columns cross into Python, in Arrow batches.
     """
-    return pages.select("page_id", "html").mapInArrow(_cards_of_batches, CARD_SCHEMA)
+    schema = T.StructType(CARD_SCHEMA.fields + [pages.schema[k] for k in keep])
+    return pages.select("page_id", "html", *keep).mapInArrow(_cards_of_batches(tuple(keep)), schema)
