@@ -37,11 +37,16 @@ def lead_investors(leads: DataFrame) -> DataFrame:
 
 
 def investor_leaderboard(leads: DataFrame) -> DataFrame:
+    # lead ids are unique and each lead lists an investor once, so rows count distinct leads
     per_investor = lead_investors(leads).groupBy("investor").agg(
-        F.count_distinct("id").alias("deals"), _exact_sum("funding_amount_usd_mn").alias("total_funding_usd_mn")
+        F.count("*").alias("deals"), _exact_sum("funding_amount_usd_mn").alias("total_funding_usd_mn")
     )
-    w = Window.orderBy(F.col("deals").desc(), F.col("investor").asc())
-    return per_investor.select("investor", "deals", "total_funding_usd_mn", F.row_number().over(w).cast("bigint").alias("rank"))
+    # The investor list grows with the data, so it is ranked with a distributed sort rather
+    # than a single-partition window.
+    ranked = rank_within_groups(
+        per_investor.withColumn("_all", F.lit(0)), "_all", [F.col("deals").desc(), F.col("investor").asc()]
+    )
+    return ranked.select("investor", "deals", "total_funding_usd_mn", "rank")
 
 
 def co_investor_pairs(leads: DataFrame) -> DataFrame:

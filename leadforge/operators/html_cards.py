@@ -207,3 +207,27 @@ def split_cards(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     schema = T.StructType(CARD_SCHEMA.fields + [pages.schema[k] for k in keep])
     return pages.select("page_id", "html", *keep).mapInArrow(_cards_of_batches(tuple(keep)), schema)
+
+
+def register_sql_function(spark, name: str = "split_cards") -> None:
+    """Register ``name(html)`` as a SQL table function returning one row per card, for
+    ``SELECT ... FROM pages, LATERAL split_cards(html)``. The DataFrame operator
+    ``split_cards`` is the faster path for whole tables (Arrow batches, no per-row calls).
+    """
+    from pyspark.sql.functions import udtf
+
+    fields = [f for f in CARD_SCHEMA.fields if f.name != "page_id"]
+
+    @udtf(returnType=T.StructType(fields))
+    class SplitCards:
+        def eval(self, html):
+            if html is None:
+                return
+            try:
+                cards, title, page_time, meta_time = parse_cards(html)
+            except Exception:  # a bad page yields no cards
+                return
+            for pos, (tag, text, h2, h3, href, tags, card_time) in enumerate(cards):
+                yield pos, tag, text, h2, h3, title, href, tags, card_time, page_time, meta_time
+
+    spark.udtf.register(name, SplitCards)

@@ -121,3 +121,12 @@ def test_crawl_fallback(spark):
 
     assert run_with(4) == "s"
     assert run_with(5) == "p"
+
+
+def test_sql_table_function(spark):
+    html_cards.register_sql_function(spark)
+    spark.createDataFrame([(1, PAGE)], "page_id long, html string").createOrReplaceTempView("made_up_pages")
+    rows = spark.sql(
+        "SELECT page_id, c.card_pos, c.h2 FROM made_up_pages, LATERAL split_cards(html) c ORDER BY c.card_pos"
+    ).collect()
+    assert [(r["card_pos"], r["h2"]) for r in rows] == [(0, "Acme Pay - Funding"), (1, None), (2, None)]
