@@ -159,9 +159,13 @@ def late_arrival_report(raw: DataFrame, tolerance_hours: int = 24) -> DataFrame:
 
 def lead_lookups(requests: DataFrame, leads: DataFrame) -> DataFrame:
     """Every logged single-lead lookup with whether the id exists and its company name."""
+    from leadforge.operators.skew import hot_keys, join_per_key
+
     lookups = requests.filter(F.col("route") == "/startups/:id").select("request_id", "lead_id").distinct()
     names = leads.select(F.col("id").alias("lead_id"), F.col("startup_name"), F.lit(True).alias("found"))
-    out = lookups.join(names, "lead_id", "left")
+    # one id may be asked for over and over; its lookups join a broadcast copy of its row
+    per_id = lookups.filter(F.col("lead_id").isNotNull()).groupBy("lead_id").agg(F.count("*").alias("_n"))
+    out = join_per_key(lookups, names, ["lead_id"], hot_keys(per_id, ["lead_id"], "_n"), "left")
     return out.select("request_id", "lead_id", F.coalesce("found", F.lit(False)).alias("found"), "startup_name")
 
 
@@ -264,14 +268,17 @@ def startup_entity_groups(raw: DataFrame, sources: DataFrame) -> DataFrame:
         .filter(F.col("f").isNotNull() & ~F.col("f").isin("", "unknown", "unknown startup"))
         .select("ingest_seq", F.concat(F.lit("n:"), F.col("f")).alias("key"))
     )
+    from leadforge.operators.skew import hot_keys, join_per_key
+
     edges = url_keys.unionByName(name_keys)
-    shared = edges.groupBy("key").agg(F.count("*").alias("_n")).filter("_n > 1").select("key")
-    edges = edges.join(shared, "key", "left_semi").checkpoint(eager=True)
+    per_key = edges.groupBy("key").agg(F.count("*").alias("_n")).filter("_n > 1")
+    edges = edges.join(per_key.select("key"), "key", "left_semi").checkpoint(eager=True)
+    hot = hot_keys(per_key, ["key"], "_n").checkpoint(eager=True)
 
     labels = edges.groupBy("ingest_seq").agg(F.min("ingest_seq").alias("label")).checkpoint(eager=True)
     while True:
         key_label = edges.join(labels, "ingest_seq").groupBy("key").agg(F.min("label").alias("kl"))
-        proposed = edges.join(key_label, "key").groupBy("ingest_seq").agg(F.min("kl").alias("new"))
+        proposed = join_per_key(edges, key_label, ["key"], hot).groupBy("ingest_seq").agg(F.min("kl").alias("new"))
         updated = labels.join(proposed, "ingest_seq").select(
             "ingest_seq", F.least("label", "new").alias("label"), (F.col("new") < F.col("label")).alias("_changed")
         ).checkpoint(eager=True)
@@ -282,7 +289,8 @@ def startup_entity_groups(raw: DataFrame, sources: DataFrame) -> DataFrame:
     all_recs = recs.select("ingest_seq").distinct().join(labels, "ingest_seq", "left")
     grouped = all_recs.select("ingest_seq", F.coalesce("label", "ingest_seq").alias("group_seq"))
     sizes = grouped.groupBy("group_seq").agg(F.count("*").alias("group_size"))
-    return grouped.join(sizes, "group_seq").select("ingest_seq", "group_seq", "group_size")
+    big_groups = hot_keys(sizes, ["group_seq"], "group_size")
+    return join_per_key(grouped, sizes, ["group_seq"], big_groups).select("ingest_seq", "group_seq", "group_size")
 
 
 # Reference SQL (DuckDB) for the reports that have an exact answer.

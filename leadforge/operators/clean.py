@@ -200,13 +200,23 @@ def cleaning_summary(raw: DataFrame, as_of: _dt.date) -> DataFrame:
 
 
 def duplicate_audit(raw: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Every record dropped by de-duplication, with the record kept in its place."""
-    normalized = normalize(distinct_records(raw), as_of)
+    """Every record dropped by de-duplication, with the record kept in its place.
+
+    The kept record of every key comes from one map-side-combined aggregation; rows are
+    matched to it with a join that broadcasts the (bounded) hot keys, so a placeholder name
+    shared by many records is not gathered into one task.
+    """
+    from leadforge.operators.skew import hot_keys, join_per_key
+
     keys = ["startup_name", "date_published"]
-    firsts = first_per_key(normalized, keys)
-    kept_urls = normalized.select(F.col("ingest_seq").alias("kept_seq"), F.col("article_url").alias("kept_url"))
-    dropped = normalized.join(firsts, keys).filter(F.col("ingest_seq") != F.col("kept_seq"))
-    return dropped.join(kept_urls, "kept_seq").select(
+    normalized = normalize(distinct_records(raw), as_of).select(*keys, "ingest_seq", "article_url")
+    firsts = keep_first(normalized, keys, count_col="_rows").select(
+        *keys, F.col("ingest_seq").alias("kept_seq"), F.col("article_url").alias("kept_url"), "_rows"
+    )
+    hot = hot_keys(firsts, keys, "_rows")
+    joined = join_per_key(normalized, firsts.drop("_rows"), keys, hot)
+    dropped = joined.filter(F.col("ingest_seq") != F.col("kept_seq"))
+    return dropped.select(
         F.col("ingest_seq").alias("dropped_seq"),
         "kept_seq",
         "startup_name",

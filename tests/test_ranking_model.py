@@ -58,3 +58,21 @@ def test_score_formula_and_bundle(spark, sf_small, scratch):
     assert loaded.names == lead_model.names
     with pytest.raises(model.ModelError):
         model.LeadModel.load(f"{scratch}/missing")
+
+
+def test_join_per_key_with_a_hot_key(spark):
+    from leadforge.operators.skew import hot_keys, join_per_key
+
+    # a third of the rows share key 0; some keys have no per-key row; one key is null
+    big = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).when(F.col("id") == 7, F.lit(None)).otherwise(F.col("id") % 50).alias("k"),
+        F.col("id"),
+    )
+    per_key = spark.range(40).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    counts = big.filter(F.col("k").isNotNull()).groupBy("k").agg(F.count("*").alias("n"))
+    hot = hot_keys(counts, ["k"], "n", hot_share=0.1)
+    assert [r["k"] for r in hot.collect()] == [0]
+    for how in ("inner", "left"):
+        got = join_per_key(big, per_key, ["k"], hot, how)
+        want = big.join(per_key, ["k"], how)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
