@@ -142,9 +142,12 @@ def data_quality_report(raw: DataFrame, sources: DataFrame, as_of: _dt.date) ->
 def late_arrival_report(raw: DataFrame, tolerance_hours: int = 24) -> DataFrame:
     """Per batch: records, late records (landed over ``tolerance_hours`` after the batch's
     first record), first landing and the largest delay in whole seconds."""
+    from leadforge.operators.skew import hot_keys, join_per_key
+
     rows = raw.select("ingest_seq", "batch_id", "landed_at").distinct()
-    firsts = rows.groupBy("batch_id").agg(F.min("landed_at").alias("first_landed"))
-    joined = rows.join(firsts, "batch_id")
+    firsts = rows.groupBy("batch_id").agg(F.min("landed_at").alias("first_landed"), F.count("*").alias("_n"))
+    # a landing batch can hold a large share of the records: large batches join a broadcast
+    joined = join_per_key(rows, firsts.drop("_n"), ["batch_id"], hot_keys(firsts, ["batch_id"], "_n"))
     limit = F.col("first_landed") + F.expr(f"INTERVAL {int(tolerance_hours)} HOURS")
     return joined.groupBy("batch_id").agg(
         F.count("*").alias("rows"),
