@@ -296,7 +296,7 @@ def startup_entity_groups(raw: DataFrame, sources: DataFrame) -> DataFrame:
     return join_per_key(grouped, sizes, ["group_seq"], big_groups).select("ingest_seq", "group_seq", "group_size")
 
 
-# Reference SQL (DuckDB) for the reports that have an exact answer.
+# Expected-result SQL (DuckDB) for the reports that have an exact answer.
 _TRIM = (
     r"regexp_replace({x}, '^[\t\n\x{{0B}}\x{{0C}}\r\x{{1C}}-\x{{20}}\x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}"
     r"\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]+|[\t\n\x{{0B}}\x{{0C}}\r\x{{1C}}-\x{{20}}\x{{85}}\x{{A0}}"

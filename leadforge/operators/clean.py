@@ -225,7 +225,7 @@ def duplicate_audit(raw: DataFrame, as_of: _dt.date) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB) over a view named raw_records --------------------------------
+# ---- Expected-result SQL (DuckDB) over a view named raw_records --------------------------------
 
 _SQL_WS = (
     r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"

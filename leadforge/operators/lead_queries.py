@@ -288,7 +288,7 @@ def recency_changes(old: DataFrame, as_of: _dt.date) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the whole-table statistics, over a view named stored_leads.
+# Expected-result SQL (DuckDB) for the whole-table statistics, over a view named stored_leads.
 TOTAL_STARTUPS_SQL = "SELECT count(*)::BIGINT AS total_startups FROM stored_leads"
 TOTAL_FUNDING_SQL = (
     "SELECT coalesce(sum(funding_amount_usd_mn::DECIMAL(20,2)), 0)::DOUBLE AS total_funding_usd_mn FROM stored_leads"

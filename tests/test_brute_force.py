@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python versions on the smallest
+"""Queries without expected-result SQL, checked against plain-Python versions on the smallest
 sample tables."""
 
 import json

@@ -1,4 +1,4 @@
-"""Queries against their DuckDB reference SQL on the smallest sample tables."""
+"""Queries against their DuckDB expected-result SQL on the smallest sample tables."""
 
 import math
 import os
@@ -53,7 +53,7 @@ def con(sf_small):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_matches_reference_sql(spark, sf_small, con, job, sql):
+def test_matches_expected_sql(spark, sf_small, con, job, sql):
     got = job(spark, sf_small)
     cur = con.execute(sql)
     assert got.columns == [d[0] for d in cur.description]
