@@ -1,6 +1,7 @@
 """One full batch run: fetched pages to loaded leads and an updated raw archive.
 
-Steps, each failing the run on error: extract the records each crawl run keeps and write
+Every file output is a new version folder under ``root`` (nothing is deleted). Steps,
+each failing the run on error: extract the records each crawl run keeps and write
 them as the raw JSON snapshot; clean them and write the cleaned lead file; train the lead
 model on the cleaned rows (10 or more, else use a saved model) and save it; score every
 cleaned row and write the scored file; insert leads with new URLs into the lead table;
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from leadforge.operators import archive, clean, crawl, load, model
 from leadforge.schemas import LEAD_COLUMNS, RAW_FIELDS
 from leadforge.sources import lead_table, leads_csv
+from leadforge.sources.versions import new_version_path
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +40,8 @@ def batch_refresh(
 ) -> tuple[DataFrame, dict]:
     """Run the batch; returns the inserted lead rows and the run's counts."""
     recs = crawl.run_records(pages, sources).withColumn("ingest_seq", F.struct("run_id", "page_id", "card_pos"))
-    snapshot_path = f"{root}/raw_snapshot"
-    recs.select("ingest_seq", *RAW_FIELDS).write.mode("overwrite").option("ignoreNullFields", False).json(snapshot_path)
+    snapshot_path = new_version_path(f"{root}/raw_snapshot")
+    recs.select("ingest_seq", *RAW_FIELDS).write.option("ignoreNullFields", False).json(snapshot_path)
     raw = spark.read.schema(recs.select("ingest_seq", *RAW_FIELDS).schema).json(snapshot_path)
 
     cleaned = clean.clean_records(raw, as_of, run_ts)
@@ -69,7 +71,7 @@ def batch_refresh(
     inserted = lead_table.scan_load(spark, table_path, load_id)
 
     merged = archive.upsert_archive(docs, archive_snapshot, run_ts)
-    merged.write.mode("overwrite").parquet(f"{root}/archive_snapshot")
+    merged.write.parquet(new_version_path(f"{root}/archive_snapshot"))
     counts = {
         "cleaned": n,
         "inserted": inserted.count(),
@@ -81,6 +83,8 @@ def batch_refresh(
 
 
 def _materialize(df: DataFrame, path: str) -> str:
-    """Write ``df`` once so later steps read it instead of recomputing its lineage."""
-    df.write.mode("overwrite").parquet(path)
-    return path
+    """Write ``df`` once (as a new version under ``path``) so later steps read it instead
+    of recomputing its lineage."""
+    target = new_version_path(path)
+    df.write.parquet(target)
+    return target

@@ -294,7 +294,7 @@ def upsert_raw_archive_job(spark, tables_dir):
     docs = read_table(spark, tables_dir, "raw_docs")
     merged = archive.upsert_archive(docs, read_table(spark, tables_dir, "archive_snapshot"), RUN_TS)
     path = work_path(spark, "archive_snapshot")
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -372,7 +372,7 @@ def refresh_recency_job(spark, tables_dir):
     from leadforge.session import work_path
 
     leads = _leads(spark, tables_dir)
-    lq.refresh_recency(leads, AS_OF).write.mode("overwrite").parquet(work_path(spark, "leads_refreshed"))
+    lq.refresh_recency(leads, AS_OF).write.mode("errorifexists").parquet(work_path(spark, "leads_refreshed"))
     return lq.recency_changes(leads, AS_OF)
 
 
@@ -468,8 +468,8 @@ def pages_to_raw_records_job(spark, tables_dir):
     from leadforge.session import work_path
     root = work_path(spark, "crawl")
     recs = crawl.run_records(_pages(spark, tables_dir), _sources(spark, tables_dir))
-    recs.write.mode("overwrite").option("ignoreNullFields", False).json(f"{root}/raw_snapshot")
-    crawl.crawl_stats(_pages(spark, tables_dir)).write.mode("overwrite").parquet(f"{root}/crawl_stats")
+    recs.write.mode("errorifexists").option("ignoreNullFields", False).json(f"{root}/raw_snapshot")
+    crawl.crawl_stats(_pages(spark, tables_dir)).write.mode("errorifexists").parquet(f"{root}/crawl_stats")
     return spark.read.schema(recs.schema).json(f"{root}/raw_snapshot")
 
 
@@ -600,7 +600,7 @@ def rescore_stored_leads_job(spark, tables_dir):
     loaded = model.LeadModel.load(bundle)
     scored = model.score(loaded, _leads(spark, tables_dir)).select(*LEAD_COLUMNS)
     path = work_path(spark, "leads_rescored")
-    scored.write.mode("overwrite").parquet(path)
+    scored.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

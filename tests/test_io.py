@@ -33,9 +33,10 @@ def test_raw_json_keeps_text(spark, scratch):
                                "sector string, investor_names string, city string, date_published string, article_url string, source string")
     raw_json.write_raw_json(df, f"{scratch}/raw")
     raw_json.write_raw_json(df, f"{scratch}/raw")
-    text = "".join(open(os.path.join(f"{scratch}/raw", f), encoding="utf-8").read() for f in os.listdir(f"{scratch}/raw") if f.endswith(".json"))
+    written = [os.path.join(d, f) for d, _, fs in os.walk(f"{scratch}/raw") for f in fs if f.endswith(".json")]
+    text = "".join(open(f, encoding="utf-8").read() for f in written)
     assert "दिल्ली" in text and "₹" in text and "\\u" not in text
-    assert json.loads(text.strip())["funding_amount"] is None
+    assert json.loads(text.strip().splitlines()[0])["funding_amount"] is None
     back = raw_json.read_raw_json(spark, f"{scratch}/raw", arrays=False).collect()
     assert len(back) == 1 and back[0]["startup_name"] == "Ärzte ₹ दिल्ली" and back[0]["funding_round"] == ""
 
