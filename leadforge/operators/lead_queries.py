@@ -208,22 +208,50 @@ def _as_list(df: DataFrame, order_col: str, fields: list[str]) -> Column:
 
 
 def dashboard_stats(leads: DataFrame) -> DataFrame:
-    """The statistics document as one row: totals plus the four ordered lists."""
-    totals = headline_totals(leads)
-    prio = priority_distribution(leads)
-    high = (
-        prio.filter(F.lower(F.col("priority")) == "high")
-        .agg(F.min_by(F.col("count"), F.col("rank")).alias("high"))
-        .scalar()
+    """The statistics document as one row: totals plus the four ordered lists.
+
+    One grouping-sets aggregation computes the totals and the per-sector, per-city,
+    per-date and per-priority groups in a single scan; each list is then a small sort
+    and limit over its grouping set, attached as a scalar subquery.
+    """
+    dims = ["sector", "city", "date_published", "lead_priority"]
+    grouped = leads.groupingSets([[d] for d in dims] + [[]], *dims).agg(
+        F.grouping_id().alias("_gid"),
+        F.count("*").alias("count"),
+        _exact_sum("funding_amount_usd_mn").alias("total_funding"),
+        F.coalesce(F.avg("lead_score"), F.lit(0.0)).cast("double").alias("avg_lead_score"),
+        F.count_if(F.col("days_since_funding") <= 7).alias("new_this_week"),
     )
-    sectors = top_sectors(leads)
-    cities = top_cities(leads)
-    trend = funding_trend(leads)
-    return totals.select(
-        "total_startups",
-        "total_funding_usd_mn",
-        "avg_lead_score",
-        "new_this_week",
+    # the grouped rows (one per distinct value of each dimension) are written once, so the
+    # lead table is scanned once however many lists read them
+    grouped = grouped.checkpoint(eager=True)
+    full = (1 << len(dims)) - 1
+
+    def level(dim: str) -> DataFrame:
+        return grouped.filter(F.col("_gid") == full - (1 << (len(dims) - 1 - dims.index(dim))))
+
+    def ranked(dim: str, order: list, k: int | None, alias: str, out: str, value: str) -> DataFrame:
+        rows = level(dim).select(F.col(dim).alias(out), F.col(value))
+        rows = rows.orderBy(*order).limit(k) if k else rows
+        return rows.select(F.row_number().over(Window.orderBy(*order)).alias(alias), out, value)
+
+    count_order = lambda c: [F.col("count").desc(), F.col(c).asc_nulls_first()]
+    sectors = ranked("sector", count_order("sector"), 10, "rank", "sector", "count")
+    cities = ranked("city", count_order("city"), 10, "rank", "city", "count")
+    trend = ranked("date_published", [F.col("date_published").asc_nulls_last()], 60, "position", "date_published", "total_funding")
+    prio = ranked("lead_priority", count_order("priority"), None, "rank", "priority", "count")
+    high = prio.filter(F.lower(F.col("priority")) == "high").agg(F.min_by(F.col("count"), F.col("rank")).alias("h")).scalar()
+    totals = grouped.filter(F.col("_gid") == full)
+
+    def total(c: str, zero) -> Column:
+        return F.coalesce(totals.select(F.col(c)).scalar(), F.lit(zero))
+
+    # one output row even for an empty table, whose grouping sets yield no rows
+    return grouped.sparkSession.range(1).select(
+        total("count", 0).cast("bigint").alias("total_startups"),
+        total("total_funding", 0.0).cast("double").alias("total_funding_usd_mn"),
+        total("avg_lead_score", 0.0).cast("double").alias("avg_lead_score"),
+        total("new_this_week", 0).cast("bigint").alias("new_this_week"),
         F.coalesce(high, F.lit(0)).cast("bigint").alias("high_priority"),
         _as_list(sectors, "rank", ["sector", "count"]).alias("top_sectors"),
         _as_list(cities, "rank", ["city", "count"]).alias("top_cities"),

@@ -168,3 +168,16 @@ def test_page_summary_counts(spark):
     assert ranks == list(range(1, 42))
     totals = lead_queries.headline_totals(df.filter("false")).collect()[0].asDict()
     assert totals == {"total_startups": 0, "total_funding_usd_mn": 0.0, "avg_lead_score": 0.0, "new_this_week": 0}
+
+
+def test_dashboard_on_empty_and_small_tables(spark, sf_small):
+    leads = spark.read.parquet(f"{sf_small}/stored_leads.parquet")
+    empty = lead_queries.dashboard_stats(leads.filter("false")).collect()
+    assert len(empty) == 1
+    e = empty[0]
+    assert (e["total_startups"], e["total_funding_usd_mn"], e["avg_lead_score"], e["new_this_week"], e["high_priority"]) == (0, 0.0, 0.0, 0, 0)
+    assert e["top_sectors"] == [] and e["funding_trend"] == [] and e["priority_distribution"] == []
+    d = lead_queries.dashboard_stats(leads).collect()[0]
+    top = [(r["sector"], r["count"]) for r in lead_queries.top_sectors(leads).orderBy("rank").collect()]
+    assert [(x["sector"], x["count"]) for x in d["top_sectors"]] == top
+    assert d["total_startups"] == leads.count()
