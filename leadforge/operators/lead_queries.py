@@ -299,6 +299,23 @@ def weekly_funding_windows(leads: DataFrame) -> DataFrame:
     )
 
 
+def sector_week_growth(leads: DataFrame) -> DataFrame:
+    """Per sector and Monday-to-Sunday publication week: leads, funding and the change in
+    funding from the sector's previous week with leads (null for its first week)."""
+    week = F.to_date(F.date_trunc("week", F.col("date_published")))
+    weekly = (
+        leads.filter(F.col("date_published").isNotNull())
+        .groupBy("sector", week.alias("week_start"))
+        .agg(F.count("*").alias("leads"), _exact_sum("funding_amount_usd_mn").alias("total_funding_usd_mn"))
+    )
+    # one row per sector and week after aggregation, so a sector's window is small
+    prev = F.lag("total_funding_usd_mn").over(Window.partitionBy("sector").orderBy("week_start"))
+    return weekly.select(
+        "sector", "week_start", "leads", "total_funding_usd_mn",
+        (F.col("total_funding_usd_mn") - prev).alias("change_usd_mn"),
+    )
+
+
 def refresh_recency(leads: DataFrame, as_of: _dt.date) -> DataFrame:
     """The lead table with ``days_since_funding`` recomputed against ``as_of``."""
     days = F.coalesce(F.datediff(F.lit(as_of), F.col("date_published")), F.lit(999)).cast("int")
@@ -414,3 +431,17 @@ SELECT id, days_since_funding AS old_days,
        coalesce(date_diff('day', date_published, DATE '2024-06-30'), 999) <= 7 AS new_this_week
 FROM stored_leads
 """
+LATEST_FUNDING_TREND_SQL = """
+SELECT position, date_published, total_funding FROM (
+  SELECT row_number() OVER (ORDER BY date_published DESC NULLS LAST)::INT AS position, date_published,
+         coalesce(sum(funding_amount_usd_mn::DECIMAL(20,2)), 0)::DOUBLE AS total_funding
+  FROM stored_leads GROUP BY date_published) WHERE position <= 60
+"""
+SECTOR_WEEK_GROWTH_SQL = """
+WITH w AS (SELECT sector, date_trunc('week', date_published)::DATE AS week_start, count(*)::BIGINT AS leads,
+                  coalesce(sum(funding_amount_usd_mn::DECIMAL(20,2)), 0)::DOUBLE AS total_funding_usd_mn
+           FROM stored_leads WHERE date_published IS NOT NULL GROUP BY 1, 2)
+SELECT sector, week_start, leads, total_funding_usd_mn,
+       total_funding_usd_mn - lag(total_funding_usd_mn) OVER (PARTITION BY sector ORDER BY week_start) AS change_usd_mn
+FROM w
+"""

@@ -156,6 +156,14 @@ def dashboard_stats_job(spark, tables_dir):
     return lq.dashboard_stats(_leads(spark, tables_dir))
 
 
+def latest_funding_trend_job(spark, tables_dir):
+    return lq.funding_trend(_leads(spark, tables_dir), latest=True)
+
+
+def sector_week_growth_job(spark, tables_dir):
+    return lq.sector_week_growth(_leads(spark, tables_dir))
+
+
 def top_leads_per_sector_job(spark, tables_dir):
     return lq.top_leads_per_sector(_leads(spark, tables_dir))
 

@@ -21,6 +21,8 @@ CASES = [
     (jobs.load_reconciliation_job, load.LOAD_RECONCILIATION_SQL),
     (jobs.top_sectors_job, lead_queries.TOP_SECTORS_SQL),
     (jobs.funding_trend_job, lead_queries.FUNDING_TREND_SQL),
+    (jobs.latest_funding_trend_job, lead_queries.LATEST_FUNDING_TREND_SQL),
+    (jobs.sector_week_growth_job, lead_queries.SECTOR_WEEK_GROWTH_SQL),
     (jobs.facet_values_job, lead_queries.FACET_VALUES_SQL),
     (jobs.ranked_page_job, lead_queries.RANKED_PAGE_SQL),
     (jobs.lead_report_job, lead_queries.LEAD_REPORT_SQL),
