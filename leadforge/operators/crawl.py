@@ -126,3 +126,17 @@ def run_summary(pages: DataFrame, sources: DataFrame) -> DataFrame:
         "used_source",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["pages_attempted", "pages_successful", "pages_failed", "records"]],
     )
+
+
+# Expected-result SQL (DuckDB) over a view named fetched_pages.
+CRAWL_STATS_SQL = """
+WITH p AS (SELECT DISTINCT page_id, run_id, source, page_num, status FROM fetched_pages),
+b AS (SELECT *, min(CASE WHEN status IN (403, 429) THEN page_num END) OVER (PARTITION BY run_id, source) AS fb FROM p),
+c AS (SELECT * FROM b WHERE fb IS NULL OR page_num <= fb)
+SELECT run_id, source, count(*)::BIGINT AS attempted,
+       count(*) FILTER (WHERE status = 200)::BIGINT AS successful,
+       count(*) FILTER (WHERE status IN (403, 429))::BIGINT AS blocked,
+       count(*) FILTER (WHERE status IS NULL OR status NOT IN (200, 403, 429))::BIGINT AS failed,
+       (count(*) FILTER (WHERE status IS NULL OR status NOT IN (200, 403, 429))
+        + count(*) FILTER (WHERE status IN (403, 429)))::BIGINT AS failed_total
+FROM c GROUP BY run_id, source"""
