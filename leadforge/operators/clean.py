@@ -283,23 +283,25 @@ _SQL_CITY = (
     + " ELSE cty END"
 )
 
+_SQL_NUMBER = "TRY_CAST(nullif(regexp_extract(amt, '[0-9.]*[0-9][0-9.]*', 0), '') AS DECIMAL(30,10))"
+_SQL_DOLLAR = "(contains(amt, '$') OR contains(amt, 'usd'))"
+_SQL_RUPEE = "(contains(amt, '₹') OR contains(amt, 'inr') OR contains(amt, 'rs'))"
+_SQL_USD = """round(CASE WHEN amt IS NULL OR amt IN ('', 'undisclosed', 'not disclosed', 'n/a', 'na') THEN NULL
+                   WHEN dollar AND (contains(amt, 'bn') OR contains(amt, 'billion')) THEN v * 1000
+                   WHEN dollar THEN v
+                   WHEN rupee AND contains(amt, 'cr') THEN v * 0.12
+                   WHEN rupee AND contains(amt, 'lakh') THEN NULL
+                   WHEN rupee THEN v * 0.12 END, 2)::DOUBLE"""
+
 NORMALIZED_SQL_CTE = f"""
 r AS (SELECT DISTINCT ingest_seq, startup_name, funding_amount, funding_round, sector, investor_names, city,
              date_published, article_url, source FROM raw_records),
 a AS (SELECT *, {_AMT} AS amt, {_sql_collapse('date_published')} AS s,
              lower({_sql_trim('sector')}) AS sec, {_sql_trim('city')} AS cty FROM r),
-b AS (SELECT *, TRY_CAST(nullif(regexp_extract(amt, '[0-9.]*[0-9][0-9.]*', 0), '') AS DECIMAL(30,10)) AS v,
-             (contains(amt, '$') OR contains(amt, 'usd')) AS dollar,
-             (contains(amt, '₹') OR contains(amt, 'inr') OR contains(amt, 'rs')) AS rupee,
-             {_SQL_DATE} AS parsed FROM a),
+b AS (SELECT *, {_SQL_NUMBER} AS v, {_SQL_DOLLAR} AS dollar, {_SQL_RUPEE} AS rupee, {_SQL_DATE} AS parsed FROM a),
 n AS (SELECT ingest_seq,
         nullif(funding_amount, '') AS funding_amount_raw,
-        round(CASE WHEN amt IS NULL OR amt IN ('', 'undisclosed', 'not disclosed', 'n/a', 'na') THEN NULL
-                   WHEN dollar AND (contains(amt, 'bn') OR contains(amt, 'billion')) THEN v * 1000
-                   WHEN dollar THEN v
-                   WHEN rupee AND contains(amt, 'cr') THEN v * 0.12
-                   WHEN rupee AND contains(amt, 'lakh') THEN NULL
-                   WHEN rupee THEN v * 0.12 END, 2)::DOUBLE AS funding_amount_usd_mn,
+        {_SQL_USD} AS funding_amount_usd_mn,
         coalesce(parsed, DATE '2024-06-30') AS date_published,
         parsed IS NULL AS date_was_estimated,
         {_SQL_SECTOR} AS sector,
@@ -352,3 +354,19 @@ f AS (SELECT *, first_value(ingest_seq) OVER w AS kept_seq, first_value(article_
       WINDOW w AS (PARTITION BY startup_name, date_published ORDER BY ingest_seq))
 SELECT ingest_seq AS dropped_seq, kept_seq, startup_name, date_published,
        coalesce(article_url = kept_url, false) AS same_url FROM f WHERE ingest_seq <> kept_seq"""
+
+DATA_QUALITY_REPORT_SQL = f"""
+WITH r AS (SELECT DISTINCT ingest_seq, batch_id, startup_name, funding_amount, date_published, article_url, source
+           FROM raw_records),
+a AS (SELECT *, {_AMT} AS amt, {_sql_collapse('date_published')} AS s FROM r),
+b AS (SELECT *, {_SQL_NUMBER} AS v, {_SQL_DOLLAR} AS dollar, {_SQL_RUPEE} AS rupee, {_SQL_DATE} AS parsed FROM a),
+q AS (SELECT *, {_SQL_USD} AS usd FROM b)
+SELECT batch_id, source, count(*)::BIGINT AS rows,
+  count(*) FILTER (WHERE startup_name IS NULL OR {_sql_trim('startup_name')} = '')::BIGINT AS missing_startup_name,
+  count(*) FILTER (WHERE funding_amount IS NULL OR {_sql_trim('funding_amount')} = '')::BIGINT AS missing_funding_amount,
+  count(*) FILTER (WHERE date_published IS NULL OR {_sql_trim('date_published')} = '')::BIGINT AS missing_date_published,
+  count(*) FILTER (WHERE article_url IS NULL OR {_sql_trim('article_url')} = '')::BIGINT AS missing_article_url,
+  count(*) FILTER (WHERE article_url IN (SELECT base_url FROM news_sources))::BIGINT AS fallback_url,
+  count(*) FILTER (WHERE usd IS NULL)::BIGINT AS amount_unparsed,
+  count(*) FILTER (WHERE parsed IS NULL)::BIGINT AS date_estimated
+FROM q GROUP BY batch_id, source"""
