@@ -146,6 +146,7 @@ def late_arrival_report(raw: DataFrame, tolerance_hours: int = 24) -> DataFrame:
 
     rows = raw.select("ingest_seq", "batch_id", "landed_at").distinct()
     firsts = rows.groupBy("batch_id").agg(F.min("landed_at").alias("first_landed"), F.count("*").alias("_n"))
+    firsts = firsts.checkpoint(eager=True)
     # a landing batch can hold a large share of the records: large batches join a broadcast
     joined = join_per_key(rows, firsts.drop("_n"), ["batch_id"], hot_keys(firsts, ["batch_id"], "_n"))
     limit = F.col("first_landed") + F.expr(f"INTERVAL {int(tolerance_hours)} HOURS")
@@ -168,6 +169,7 @@ def lead_lookups(requests: DataFrame, leads: DataFrame) -> DataFrame:
     names = leads.select(F.col("id").alias("lead_id"), F.col("startup_name"), F.lit(True).alias("found"))
     # one id may be asked for over and over; its lookups join a broadcast copy of its row
     per_id = lookups.filter(F.col("lead_id").isNotNull()).groupBy("lead_id").agg(F.count("*").alias("_n"))
+    per_id = per_id.checkpoint(eager=True)
     out = join_per_key(lookups, names, ["lead_id"], hot_keys(per_id, ["lead_id"], "_n"), "left")
     return out.select("request_id", "lead_id", F.coalesce("found", F.lit(False)).alias("found"), "startup_name")
 
@@ -277,6 +279,7 @@ def startup_entity_groups(raw: DataFrame, sources: DataFrame) -> DataFrame:
     per_key = edges.groupBy("key").agg(F.count("*").alias("_n")).filter("_n > 1")
     edges = edges.join(per_key.select("key"), "key", "left_semi").checkpoint(eager=True)
     hot = hot_keys(per_key, ["key"], "_n").checkpoint(eager=True)
+    hot = None if hot.isEmpty() else hot
 
     labels = edges.groupBy("ingest_seq").agg(F.min("ingest_seq").alias("label")).checkpoint(eager=True)
     while True:
@@ -291,7 +294,7 @@ def startup_entity_groups(raw: DataFrame, sources: DataFrame) -> DataFrame:
             break
     all_recs = recs.select("ingest_seq").distinct().join(labels, "ingest_seq", "left")
     grouped = all_recs.select("ingest_seq", F.coalesce("label", "ingest_seq").alias("group_seq"))
-    sizes = grouped.groupBy("group_seq").agg(F.count("*").alias("group_size"))
+    sizes = grouped.groupBy("group_seq").agg(F.count("*").alias("group_size")).checkpoint(eager=True)
     big_groups = hot_keys(sizes, ["group_seq"], "group_size")
     return join_per_key(grouped, sizes, ["group_seq"], big_groups).select("ingest_seq", "group_seq", "group_size")
 

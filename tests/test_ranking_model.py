@@ -70,9 +70,10 @@ def test_join_per_key_with_a_hot_key(spark):
     )
     per_key = spark.range(40).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
     counts = big.filter(F.col("k").isNotNull()).groupBy("k").agg(F.count("*").alias("n"))
-    hot = hot_keys(counts, ["k"], "n", hot_share=0.1)
+    hot = hot_keys(counts, ["k"], "n", hot_share=0.1, rows_per_bucket=100)
     assert [r["k"] for r in hot.collect()] == [0]
     for how in ("inner", "left"):
         got = join_per_key(big, per_key, ["k"], hot, how)
         want = big.join(per_key, ["k"], how)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert hot_keys(counts, ["k"], "n", hot_share=0.1).isEmpty()  # no key above the bucket size
