@@ -180,10 +180,14 @@ def weekly_funding_windows_job(spark, tables_dir):
 
 
 def _batch(spark, tables_dir):
-    """raw_records cleaned as one batch, keeping ``ingest_seq`` for load order."""
+    """raw_records cleaned as one batch, keeping ``ingest_seq`` for load order.
+
+    The load jobs read the batch in several branches (first row per URL, anti joins,
+    constraint checks), so it is materialized once instead of being cleaned per branch.
+    """
     from leadforge.schemas import LEAD_COLUMNS
 
-    return _kept(spark, tables_dir).select("ingest_seq", *LEAD_COLUMNS)
+    return _kept(spark, tables_dir).select("ingest_seq", *LEAD_COLUMNS).checkpoint(eager=True)
 
 
 def insert_if_absent_job(spark, tables_dir):
