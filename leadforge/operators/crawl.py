@@ -69,10 +69,20 @@ def site_names(sources: DataFrame) -> list[str]:
 
 
 def page_cards(pages: DataFrame, sources: DataFrame) -> DataFrame:
-    """Extracted fields of every card of every status-200 page (once per page). The page's
-    run, source, base URL and number ride along through the parse, so no join is needed."""
-    good = distinct_pages(pages, with_html=True).filter((F.col("status") == 200) & F.col("html").isNotNull())
-    cards = html_cards.split_cards(good, keep=("run_id", "source", "base_url", "page_num"))
+    """Extracted fields of every card of every status-200 page (once per page).
+
+    Pages are parsed where they are read, so page HTML is never shuffled; pages shipped
+    twice are whole copies and give equal card rows, which are de-duplicated after the
+    parse. The page's run, source, base URL and number ride along through the parse.
+    """
+    good = pages.filter((F.col("status") == 200) & F.col("html").isNotNull()).select(
+        "page_id", "html", "run_id", "source", "base_url", "page_num"
+    )
+    parallelism = good.sparkSession.sparkContext.defaultParallelism
+    if good.rdd.getNumPartitions() < parallelism:
+        # a small input read as few splits: spread it so pages parse on every core
+        good = good.repartition(parallelism)
+    cards = html_cards.split_cards(good, keep=("run_id", "source", "base_url", "page_num")).distinct()
     return extract.extract_fields(cards, site_names(sources))
 
 
