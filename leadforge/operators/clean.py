@@ -19,6 +19,7 @@ from leadforge.functions.amounts import amount_key, usd_millions_of_key
 from leadforge.functions.categories import city_of_trimmed, sector_key, sector_of_key
 from leadforge.functions.dates import with_published_date
 from leadforge.functions.text import empty_to_null, utrim
+from leadforge.functions.times import ntz_literal
 from leadforge.schemas import LEAD_COLUMNS, RAW_FIELDS
 
 
@@ -130,7 +131,7 @@ def add_features(df: DataFrame, as_of: _dt.date, run_ts: _dt.datetime) -> DataFr
             "days_since_funding",
             F.coalesce(F.datediff(F.lit(as_of), F.col("date_published")), F.lit(999)).cast("int"),
         )
-        .withColumn("scraped_at", F.lit(run_ts).cast("timestamp_ntz"))
+        .withColumn("scraped_at", ntz_literal(run_ts))
         .withColumn("lead_score", F.lit(0).cast("int"))
         .withColumn("lead_priority", F.lit("Unknown"))
     )
