@@ -14,6 +14,7 @@ from leadforge.functions.text import blank, collapse_ws
 from leadforge.operators import clean
 from leadforge.operators.lead_queries import rank_order
 from leadforge.operators.ranking import rank_within_groups
+from leadforge.session import checkpointed
 
 
 def _exact_sum(col: str) -> Column:
@@ -146,7 +147,7 @@ def late_arrival_report(raw: DataFrame, tolerance_hours: int = 24) -> DataFrame:
 
     rows = raw.select("ingest_seq", "batch_id", "landed_at").distinct()
     firsts = rows.groupBy("batch_id").agg(F.min("landed_at").alias("first_landed"), F.count("*").alias("_n"))
-    firsts = firsts.checkpoint(eager=True)
+    firsts = firsts.transform(checkpointed)
     # a landing batch can hold a large share of the records: large batches join a broadcast
     joined = join_per_key(rows, firsts.drop("_n"), ["batch_id"], hot_keys(firsts, ["batch_id"], "_n"))
     limit = F.col("first_landed") + F.expr(f"INTERVAL {int(tolerance_hours)} HOURS")
@@ -169,7 +170,7 @@ def lead_lookups(requests: DataFrame, leads: DataFrame) -> DataFrame:
     names = leads.select(F.col("id").alias("lead_id"), F.col("startup_name"), F.lit(True).alias("found"))
     # one id may be asked for over and over; its lookups join a broadcast copy of its row
     per_id = lookups.filter(F.col("lead_id").isNotNull()).groupBy("lead_id").agg(F.count("*").alias("_n"))
-    per_id = per_id.checkpoint(eager=True)
+    per_id = per_id.transform(checkpointed)
     out = join_per_key(lookups, names, ["lead_id"], hot_keys(per_id, ["lead_id"], "_n"), "left")
     return out.select("request_id", "lead_id", F.coalesce("found", F.lit(False)).alias("found"), "startup_name")
 
@@ -277,24 +278,24 @@ def startup_entity_groups(raw: DataFrame, sources: DataFrame) -> DataFrame:
 
     edges = url_keys.unionByName(name_keys)
     per_key = edges.groupBy("key").agg(F.count("*").alias("_n")).filter("_n > 1")
-    edges = edges.join(per_key.select("key"), "key", "left_semi").checkpoint(eager=True)
-    hot = hot_keys(per_key, ["key"], "_n").checkpoint(eager=True)
+    edges = edges.join(per_key.select("key"), "key", "left_semi").transform(checkpointed)
+    hot = hot_keys(per_key, ["key"], "_n").transform(checkpointed)
     hot = None if hot.isEmpty() else hot
 
-    labels = edges.groupBy("ingest_seq").agg(F.min("ingest_seq").alias("label")).checkpoint(eager=True)
+    labels = edges.groupBy("ingest_seq").agg(F.min("ingest_seq").alias("label")).transform(checkpointed)
     while True:
         key_label = edges.join(labels, "ingest_seq").groupBy("key").agg(F.min("label").alias("kl"))
         proposed = join_per_key(edges, key_label, ["key"], hot).groupBy("ingest_seq").agg(F.min("kl").alias("new"))
         updated = labels.join(proposed, "ingest_seq").select(
             "ingest_seq", F.least("label", "new").alias("label"), (F.col("new") < F.col("label")).alias("_changed")
-        ).checkpoint(eager=True)
+        ).transform(checkpointed)
         changed = updated.filter("_changed").limit(1).count()
         labels = updated.select("ingest_seq", "label")
         if changed == 0:
             break
     all_recs = recs.select("ingest_seq").distinct().join(labels, "ingest_seq", "left")
     grouped = all_recs.select("ingest_seq", F.coalesce("label", "ingest_seq").alias("group_seq"))
-    sizes = grouped.groupBy("group_seq").agg(F.count("*").alias("group_size")).checkpoint(eager=True)
+    sizes = grouped.groupBy("group_seq").agg(F.count("*").alias("group_size")).transform(checkpointed)
     big_groups = hot_keys(sizes, ["group_seq"], "group_size")
     return join_per_key(grouped, sizes, ["group_seq"], big_groups).select("ingest_seq", "group_seq", "group_size")
 

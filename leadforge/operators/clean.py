@@ -21,6 +21,7 @@ from leadforge.functions.dates import with_published_date
 from leadforge.functions.text import empty_to_null, utrim
 from leadforge.functions.times import ntz_literal
 from leadforge.schemas import LEAD_COLUMNS, RAW_FIELDS
+from leadforge.session import checkpointed
 
 
 def conform_raw(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -213,7 +214,7 @@ def duplicate_audit(raw: DataFrame, as_of: _dt.date) -> DataFrame:
     normalized = normalize(distinct_records(raw), as_of).select(*keys, "ingest_seq", "article_url")
     firsts = keep_first(normalized, keys, count_col="_rows").select(
         *keys, F.col("ingest_seq").alias("kept_seq"), F.col("article_url").alias("kept_url"), "_rows"
-    ).checkpoint(eager=True)
+    ).transform(checkpointed)
     hot = hot_keys(firsts, keys, "_rows")
     joined = join_per_key(normalized, firsts.drop("_rows"), keys, hot)
     dropped = joined.filter(F.col("ingest_seq") != F.col("kept_seq"))

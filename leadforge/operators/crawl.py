@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leadforge import rules
 from leadforge.operators import extract, html_cards
+from leadforge.session import checkpointed
 
 _META = ["page_id", "run_id", "source", "base_url", "page_num", "status"]
 
@@ -95,7 +96,7 @@ def usable_records(pages: DataFrame, sources: DataFrame) -> DataFrame:
     fields = page_cards(pages, sources)
     counted = counted_pages(pages).filter("counted").select("page_id")
     usable = fields.join(counted, "page_id", "left_semi")
-    return extract.records(usable, keep=("run_id",)).checkpoint(eager=True)
+    return extract.records(usable, keep=("run_id",)).transform(checkpointed)
 
 
 def source_fallback(pages: DataFrame, sources: DataFrame, recs: DataFrame | None = None) -> DataFrame:

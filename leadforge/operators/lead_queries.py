@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from leadforge import rules
 from leadforge.schemas import LEAD_COLUMNS
+from leadforge.session import checkpointed
 
 
 def rank_order() -> list[Column]:
@@ -224,7 +225,7 @@ def dashboard_stats(leads: DataFrame) -> DataFrame:
     )
     # the grouped rows (one per distinct value of each dimension) are written once, so the
     # lead table is scanned once however many lists read them
-    grouped = grouped.checkpoint(eager=True)
+    grouped = grouped.transform(checkpointed)
     full = (1 << len(dims)) - 1
 
     def level(dim: str) -> DataFrame:

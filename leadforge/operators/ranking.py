@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadforge.session import checkpointed
+
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -22,7 +24,7 @@ def rank_within_groups(df: DataFrame, key: str, order: list[Column], rank_col: s
     rows are checkpointed once so the numbering is fixed before it is used twice.
     """
     numbered = df.orderBy(F.col(key).asc(), *order).withColumn("_mid", F.monotonically_increasing_id())
-    numbered = numbered.withColumn("_part", F.shiftright(F.col("_mid"), _PART_SHIFT)).checkpoint(eager=True)
+    numbered = numbered.withColumn("_part", F.shiftright(F.col("_mid"), _PART_SHIFT)).transform(checkpointed)
     counts = numbered.groupBy(key, "_part").agg(F.min("_mid").alias("_first"), F.count("*").alias("_n"))
     before = F.coalesce(
         F.sum("_n").over(Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),

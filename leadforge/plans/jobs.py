@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from leadforge import rules
 from leadforge.operators import clean, lead_queries as lq
+from leadforge.session import checkpointed
 from leadforge.tables import read_table
 
 AS_OF = rules.DEFAULT_AS_OF
@@ -187,7 +188,7 @@ def _batch(spark, tables_dir):
     """
     from leadforge.schemas import LEAD_COLUMNS
 
-    return _kept(spark, tables_dir).select("ingest_seq", *LEAD_COLUMNS).checkpoint(eager=True)
+    return _kept(spark, tables_dir).select("ingest_seq", *LEAD_COLUMNS).transform(checkpointed)
 
 
 def insert_if_absent_job(spark, tables_dir):

@@ -60,3 +60,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/leadforge/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df`` checkpointed (eagerly) to the shared checkpoint folder, which cuts its lineage
+    so later steps and retried tasks read the written rows instead of recomputing them."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
