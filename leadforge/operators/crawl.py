@@ -48,25 +48,16 @@ def crawl_stats(pages: DataFrame) -> DataFrame:
     return stats.withColumn("failed_total", F.col("failed") + F.col("blocked"))
 
 
-MAX_SOURCES = 1000
-
-
-def _source_rows(sources: DataFrame) -> list:
-    """The source configuration rows; it is a small table and is read whole, never cut."""
-    rows = sources.select("source", "role").limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} news sources; the source table is expected to be small")
-    return rows
-
-
 def source_roles(sources: DataFrame) -> tuple[str, str]:
-    """(primary, secondary) source tags from the small source configuration table."""
-    roles = {r["role"]: r["source"] for r in _source_rows(sources)}
+    """(primary, secondary) source tags from the source configuration table."""
+    named = sources.filter(F.col("role").isin("primary", "secondary")).groupBy("role").agg(F.max("source").alias("source"))
+    roles = {r["role"]: r["source"] for r in named.collect()}
     return roles.get("primary"), roles.get("secondary")
 
 
 def site_names(sources: DataFrame) -> list[str]:
-    return sorted({r["source"] for r in _source_rows(sources)})
+    """All source tags; there is one for each configured site."""
+    return sorted(r["source"] for r in sources.select("source").distinct().collect())
 
 
 def page_cards(pages: DataFrame, sources: DataFrame) -> DataFrame:

@@ -334,6 +334,19 @@ def recency_changes(old: DataFrame, as_of: _dt.date) -> DataFrame:
     )
 
 
+def stale_leads(leads: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Leads whose new-this-week flag changes when recency is refreshed to ``as_of``."""
+    named = leads.select(
+        "id",
+        "startup_name",
+        "date_published",
+        F.col("days_since_funding").alias("old_days"),
+        F.coalesce(F.datediff(F.lit(as_of), F.col("date_published")), F.lit(999)).cast("int").alias("new_days"),
+    )
+    flagged = named.withColumns({"was_new": F.coalesce(F.col("old_days") <= 7, F.lit(False)), "is_new": F.col("new_days") <= 7})
+    return flagged.filter("was_new <> is_new")
+
+
 # Expected-result SQL (DuckDB) for the whole-table statistics, over a view named stored_leads.
 TOTAL_STARTUPS_SQL = "SELECT count(*)::BIGINT AS total_startups FROM stored_leads"
 TOTAL_FUNDING_SQL = (
@@ -432,6 +445,15 @@ SELECT id, days_since_funding AS old_days,
        coalesce(date_diff('day', date_published, DATE '2024-06-30'), 999) <= 7 AS new_this_week
 FROM stored_leads
 """
+STALE_LEADS_SQL = """
+SELECT * FROM (
+  SELECT id, startup_name, date_published, days_since_funding AS old_days,
+         coalesce(date_diff('day', date_published, DATE '2024-06-30'), 999)::INT AS new_days,
+         coalesce(days_since_funding <= 7, false) AS was_new,
+         coalesce(date_diff('day', date_published, DATE '2024-06-30'), 999) <= 7 AS is_new
+  FROM stored_leads)
+WHERE was_new <> is_new
+"""
 LATEST_FUNDING_TREND_SQL = """
 SELECT position, date_published, total_funding FROM (
   SELECT row_number() OVER (ORDER BY date_published DESC NULLS LAST)::INT AS position, date_published,

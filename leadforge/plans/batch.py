@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,17 +37,22 @@ def batch_refresh(
     as_of: _dt.date,
     run_ts: _dt.datetime,
     saved_model: str | None = None,
-    load_id: str = "batch",
+    load_id: str | None = None,
 ) -> tuple[DataFrame, dict]:
-    """Run the batch; returns the inserted lead rows and the run's counts."""
+    """Run the batch; returns the inserted lead rows and the run's counts.
+
+    Each run loads under an id of its own, so batches add up in the lead table and running
+    one again inserts nothing. Give the ``load_id`` of a failed run to replace its rows.
+    """
+    load_id = load_id or f"batch-{uuid.uuid4().hex}"
     recs = crawl.run_records(pages, sources).withColumn("ingest_seq", F.struct("run_id", "page_id", "card_pos"))
     snapshot_path = new_version_path(f"{root}/raw_snapshot")
     recs.select("ingest_seq", *RAW_FIELDS).write.option("ignoreNullFields", False).json(snapshot_path)
     raw = spark.read.schema(recs.select("ingest_seq", *RAW_FIELDS).schema).json(snapshot_path)
 
     cleaned = clean.clean_records(raw, as_of, run_ts)
-    leads_csv.write_leads_csv(cleaned.select(*LEAD_COLUMNS), f"{root}/cleaned_leads")
     cleaned = spark.read.parquet(_materialize(cleaned, f"{root}/cleaned_rows"))
+    leads_csv.write_leads_csv(cleaned.select(*LEAD_COLUMNS), f"{root}/cleaned_leads")
 
     n = cleaned.count()
     if n >= model.MIN_TRAINING_ROWS:
@@ -59,8 +65,8 @@ def batch_refresh(
         raise model.ModelError(f"{n} cleaned rows and no saved model to score them with")
 
     scored = model.score(lead_model, cleaned)
-    leads_csv.write_leads_csv(scored.select(*LEAD_COLUMNS), f"{root}/scored_leads")
     scored = spark.read.parquet(_materialize(scored.select("ingest_seq", *LEAD_COLUMNS), f"{root}/scored_rows"))
+    leads_csv.write_leads_csv(scored.select(*LEAD_COLUMNS), f"{root}/scored_leads")
 
     lead_table.create_lead_table(spark, table_path)
     loaded = lead_table.scan_leads(spark, table_path, with_load=True)

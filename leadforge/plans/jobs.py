@@ -83,7 +83,25 @@ def assign_ids_job(spark, tables_dir):
 
 
 def raw_to_clean_leads_job(spark, tables_dir):
-    return clean.clean_leads(_raw(spark, tables_dir), AS_OF, RUN_TS)
+    """Clean the raw records, write the lead file and print the cleaning counts; the result
+    is the cleaned leads. Without any raw record the job fails."""
+    from leadforge.session import work_path
+    from leadforge.sources import leads_csv
+    from leadforge.sources.raw_json import EmptyInputError
+
+    raw = _raw(spark, tables_dir)
+    if raw.isEmpty():
+        raise EmptyInputError("no raw records to clean")
+    leads = clean.clean_leads(raw, AS_OF, RUN_TS).transform(checkpointed)
+    leads_csv.write_leads_csv(leads, work_path(spark, "cleaned_leads"))
+    _report("cleaning", clean.cleaning_summary(raw, AS_OF))
+    return leads
+
+
+def _report(title: str, counts: DataFrame) -> None:
+    """Print a job's counts, which are a few rows, for whoever runs it."""
+    for row in counts.collect():
+        print(f"{title}: " + ", ".join(f"{name} {value}" for name, value in row.asDict().items()))
 
 
 def cleaning_summary_job(spark, tables_dir):
@@ -221,7 +239,7 @@ def check_constraints_job(spark, tables_dir):
 
 def load_leads_store_job(spark, tables_dir):
     """Clean the raw batch, write and re-read it as a CSV lead file, coerce types, check
-    constraints and load it; the result is the inserted rows (load counts in the log)."""
+    constraints and load it; prints the load counts and returns the inserted rows."""
     from leadforge.operators import load
     from leadforge.session import work_path
     from leadforge.sources import leads_csv
@@ -234,6 +252,7 @@ def load_leads_store_job(spark, tables_dir):
     order = batch.select("id", "ingest_seq")
     typed = typed.join(order, "id")
     inserted = load.load_leads(spark, typed, _leads(spark, tables_dir), f"{root}/lead_table", "csv_batch")
+    _report("load", inserted.agg(F.count("*").alias("inserted"), (F.lit(batch.count()) - F.count("*")).alias("skipped")))
     return inserted
 
 
@@ -308,6 +327,7 @@ def upsert_raw_archive_job(spark, tables_dir):
     merged = archive.upsert_archive(docs, read_table(spark, tables_dir, "archive_snapshot"), RUN_TS)
     path = work_path(spark, "archive_snapshot")
     merged.write.mode("errorifexists").parquet(path)
+    _report("archive", archive.processed_count(docs))
     return spark.read.parquet(path)
 
 
@@ -389,6 +409,10 @@ def refresh_recency_job(spark, tables_dir):
     return lq.recency_changes(leads, AS_OF)
 
 
+def stale_lead_report_job(spark, tables_dir):
+    return lq.stale_leads(_leads(spark, tables_dir), AS_OF)
+
+
 # ---- pages and crawl runs -----------------------------------------------------------------
 
 
@@ -537,7 +561,13 @@ def train_lead_model(spark, tables_dir, bundle_path: str | None = None):
 
 
 def train_lead_model_job(spark, tables_dir):
-    _model, _split, pred = train_lead_model(spark, tables_dir)
+    """Train the lead model; prints its report on the holdout rows and the top ten features."""
+    from leadforge.operators import model
+
+    lead_model, _split, pred = train_lead_model(spark, tables_dir)
+    _report("holdout", model.classification_report(pred.filter("holdout")))
+    for name, share in sorted(lead_model.feature_importances(), key=lambda t: (-t[1], t[0]))[:10]:
+        print(f"importance: {name} {share:.4f}")
     return pred.select("id", "label", "holdout", "predicted", "p_high")
 
 

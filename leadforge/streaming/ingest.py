@@ -42,14 +42,14 @@ def ingest_micro_batch(
     cleaned = clean.clean_records(
         recs, as_of, run_ts, dedup_keys=("batch_id", "startup_name", "date_published"), keep=("batch_id",)
     )
-    scored = model.score(lead_model, cleaned).withColumn("_order", F.struct("batch_id", "ingest_seq"))
+    cleaned = cleaned.withColumn("_order", F.struct("batch_id", "ingest_seq"))
     lead_table.create_lead_table(spark, table_path)
     loaded = lead_table.scan_leads(spark, table_path, with_load=True)
     target = loaded.filter(F.col(lead_table.LOAD_COLUMN) != load_id).select(*LEAD_COLUMNS)
     if stored is not None:
         target = stored.select(*LEAD_COLUMNS).unionByName(target)
-    inserted = load.insert_if_absent(scored, target, order_col="_order")
-    lead_table.append_leads(inserted, table_path, load_id)
+    new = load.insert_if_absent(cleaned, target, order_col="_order")
+    lead_table.append_leads(model.score(lead_model, new).select(*LEAD_COLUMNS), table_path, load_id)
 
 
 def incremental_ingest(
