@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from leadforge.llm.arrow import append_columns
 
 ID_BYTES = 4
-_REMEMBERED = 1_000_000
+_REMEMBERED = 250_000
 # Unicode white space, which separates words in every text.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _ONLY_PYTHON_SPACE = re.compile("[\x1c-\x1f]")  # str.split takes these for white space too
@@ -190,7 +190,7 @@ def with_token_ids(docs: DataFrame, settings: dict, text: str = "text") -> DataF
         encoder = PairEncoder(shared.value)
         return lambda rows: [encoder.encode(rows[text].to_pylist())]
 
-    return append_columns(docs, T.StructType([T.StructField("token_ids", T.BinaryType())]), start, text)
+    return append_columns(docs, T.StructType([T.StructField("token_ids", T.BinaryType())]), start, text, block_bytes=8 << 20)
 
 
 def with_decoded_text(encoded: DataFrame, settings: dict, token_ids: str = "token_ids") -> DataFrame:
