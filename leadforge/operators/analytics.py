@@ -12,6 +12,7 @@ from leadforge.functions.args import given_text, leading_integer
 from leadforge.functions.investors import investor_list
 from leadforge.functions.text import blank, collapse_ws
 from leadforge.operators import clean
+from leadforge.operators.components import connected_components
 from leadforge.operators.lead_queries import rank_order
 from leadforge.operators.ranking import rank_within_groups
 from leadforge.session import checkpointed
@@ -67,9 +68,9 @@ def co_investor_pairs(leads: DataFrame) -> DataFrame:
             ),
         )
     )
-    exploded = per_lead.select("id", F.explode(pairs).alias("p"))
+    exploded = per_lead.distinct().select(F.explode(pairs).alias("p"))
     return exploded.groupBy(F.col("p.a").alias("investor_a"), F.col("p.b").alias("investor_b")).agg(
-        F.count_distinct("id").alias("leads")
+        F.count("*").alias("leads")
     )
 
 
@@ -257,9 +258,8 @@ def startup_entity_groups(raw: DataFrame, sources: DataFrame) -> DataFrame:
     """Connected components of raw records linked by a shared article URL (not a listing
     page) or an equal folded name (not a placeholder).
 
-    Components are found by min-label propagation on the record-key graph; each round is
-    two aggregations and joins keyed by unique ids, checkpointed to cut lineage, and the
-    loop stops when no label changes.
+    Every record is linked to the first record with the same URL or name, so a key shared
+    by many records gives one link for each of them, not one for each pair.
     """
     recs = raw.select("ingest_seq", "startup_name", "article_url").distinct()
     bases = small_dimension(sources.select(F.col("base_url").alias("_base")).distinct())
@@ -277,22 +277,11 @@ def startup_entity_groups(raw: DataFrame, sources: DataFrame) -> DataFrame:
     from leadforge.operators.skew import hot_keys, join_per_key
 
     edges = url_keys.unionByName(name_keys)
-    per_key = edges.groupBy("key").agg(F.count("*").alias("_n")).filter("_n > 1")
-    edges = edges.join(per_key.select("key"), "key", "left_semi").transform(checkpointed)
-    hot = hot_keys(per_key, ["key"], "_n").transform(checkpointed)
-    hot = None if hot.isEmpty() else hot
-
-    labels = edges.groupBy("ingest_seq").agg(F.min("ingest_seq").alias("label")).transform(checkpointed)
-    while True:
-        key_label = edges.join(labels, "ingest_seq").groupBy("key").agg(F.min("label").alias("kl"))
-        proposed = join_per_key(edges, key_label, ["key"], hot).groupBy("ingest_seq").agg(F.min("kl").alias("new"))
-        updated = labels.join(proposed, "ingest_seq").select(
-            "ingest_seq", F.least("label", "new").alias("label"), (F.col("new") < F.col("label")).alias("_changed")
-        ).transform(checkpointed)
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.select("ingest_seq", "label")
-        if changed == 0:
-            break
+    per_key = (
+        edges.groupBy("key").agg(F.count("*").alias("_n"), F.min("ingest_seq").alias("first")).filter("_n > 1").transform(checkpointed)
+    )
+    links = join_per_key(edges, per_key.select("key", "first"), ["key"], hot_keys(per_key, ["key"], "_n"))
+    labels = connected_components(links, "ingest_seq", "first").select(F.col("node").alias("ingest_seq"), F.col("component").alias("label"))
     all_recs = recs.select("ingest_seq").distinct().join(labels, "ingest_seq", "left")
     grouped = all_recs.select("ingest_seq", F.coalesce("label", "ingest_seq").alias("group_seq"))
     sizes = grouped.groupBy("group_seq").agg(F.count("*").alias("group_size")).transform(checkpointed)

@@ -37,13 +37,13 @@ def conform_raw(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*cols, *keep)
 
 
-def distinct_records(raw: DataFrame) -> DataFrame:
+def distinct_records(raw: DataFrame, columns: tuple[str, ...] = tuple(RAW_FIELDS)) -> DataFrame:
     """Records shipped twice carry the same ``ingest_seq`` and are whole copies; keep one.
 
-    ``distinct`` over the projected columns is a hash aggregation (no sort), and copies
-    are equal in every column.
+    Only ``columns`` are read and shuffled; the other raw columns are null in the result.
+    Copies are equal in every column, so fewer columns give the same rows.
     """
-    return conform_raw(raw).distinct()
+    return conform_raw(conform_raw(raw).select("ingest_seq", *columns).distinct())
 
 
 def normalize_amounts(df: DataFrame) -> DataFrame:
@@ -187,7 +187,8 @@ def clean_leads(raw: DataFrame, as_of: _dt.date, run_ts: _dt.datetime) -> DataFr
 def cleaning_summary(raw: DataFrame, as_of: _dt.date) -> DataFrame:
     """Rows loaded, duplicates dropped, rows kept, amounts parsed and dates estimated,
     from one aggregation of the kept rows that also counts each key's rows."""
-    normalized = normalize(distinct_records(raw), as_of).select(
+    needed = ("startup_name", "date_published", "funding_amount")
+    normalized = normalize(distinct_records(raw, needed), as_of).select(
         "ingest_seq", "startup_name", "date_published", "funding_amount_usd_mn", "date_was_estimated"
     )
     kept = keep_first(normalized, ["startup_name", "date_published"], count_col="_rows")
@@ -211,7 +212,7 @@ def duplicate_audit(raw: DataFrame, as_of: _dt.date) -> DataFrame:
     from leadforge.operators.skew import hot_keys, join_per_key
 
     keys = ["startup_name", "date_published"]
-    normalized = normalize(distinct_records(raw), as_of).select(*keys, "ingest_seq", "article_url")
+    normalized = normalize(distinct_records(raw, (*keys, "article_url")), as_of).select(*keys, "ingest_seq", "article_url")
     firsts = keep_first(normalized, keys, count_col="_rows").select(
         *keys, F.col("ingest_seq").alias("kept_seq"), F.col("article_url").alias("kept_url"), "_rows"
     ).transform(checkpointed)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_SHARE = 0.001  # at most 1,000 hot keys
+DEFAULT_HOT_SHARE = 0.00001  # at most 100,000 hot keys
 DEFAULT_ROWS_PER_BUCKET = 200_000
 
 

@@ -33,29 +33,30 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_records")
 
 
-def _normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean.distinct_records(_raw(spark, tables_dir))
+def _normalized(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The raw records once each; of the raw columns only ``columns`` (by default all) are read."""
+    return clean.distinct_records(_raw(spark, tables_dir), *([columns] if columns else []))
 
 
 # ---- cleaning ---------------------------------------------------------------------------
 
 
 def normalize_amounts_job(spark, tables_dir):
-    df = _normalized(spark, tables_dir).transform(clean.normalize_amounts)
+    df = _normalized(spark, tables_dir, "funding_amount").transform(clean.normalize_amounts)
     return df.select("ingest_seq", "funding_amount_raw", "funding_amount_usd_mn")
 
 
 def normalize_dates_job(spark, tables_dir):
-    df = clean.normalize_dates(_normalized(spark, tables_dir), AS_OF)
+    df = clean.normalize_dates(_normalized(spark, tables_dir, "date_published"), AS_OF)
     return df.select("ingest_seq", "date_published", "date_was_estimated")
 
 
 def normalize_sectors_job(spark, tables_dir):
-    return _normalized(spark, tables_dir).transform(clean.normalize_sectors).select("ingest_seq", "sector")
+    return _normalized(spark, tables_dir, "sector").transform(clean.normalize_sectors).select("ingest_seq", "sector")
 
 
 def normalize_cities_job(spark, tables_dir):
-    return _normalized(spark, tables_dir).transform(clean.normalize_cities).select("ingest_seq", "city")
+    return _normalized(spark, tables_dir, "city").transform(clean.normalize_cities).select("ingest_seq", "city")
 
 
 def fill_missing_job(spark, tables_dir):
@@ -64,22 +65,22 @@ def fill_missing_job(spark, tables_dir):
     return _normalized(spark, tables_dir).transform(clean.fill_missing).select("ingest_seq", *RAW_FIELDS)
 
 
-def _kept(spark, tables_dir):
-    return clean.clean_records(_normalized(spark, tables_dir), AS_OF, RUN_TS)
+def _kept(spark, tables_dir, *columns):
+    return clean.clean_records(_normalized(spark, tables_dir, *columns), AS_OF, RUN_TS)
 
 
 def deduplicate_job(spark, tables_dir):
-    return _kept(spark, tables_dir).select("ingest_seq", "startup_name", "date_published")
+    return _kept(spark, tables_dir, "startup_name", "date_published").select("ingest_seq", "startup_name", "date_published")
 
 
 def add_features_job(spark, tables_dir):
-    return _kept(spark, tables_dir).select(
+    return _kept(spark, tables_dir, "startup_name", "date_published").select(
         "ingest_seq", "days_since_funding", "scraped_at", "lead_score", "lead_priority"
     )
 
 
 def assign_ids_job(spark, tables_dir):
-    return _kept(spark, tables_dir).select("ingest_seq", "id")
+    return _kept(spark, tables_dir, "startup_name", "date_published", "article_url").select("ingest_seq", "id")
 
 
 def raw_to_clean_leads_job(spark, tables_dir):
@@ -198,15 +199,15 @@ def weekly_funding_windows_job(spark, tables_dir):
 # ---- loading ----------------------------------------------------------------------------
 
 
-def _batch(spark, tables_dir):
-    """raw_records cleaned as one batch, keeping ``ingest_seq`` for load order.
+def _batch(spark, tables_dir, *columns):
+    """raw_records cleaned as one batch: ``ingest_seq`` for load order and the lead ``columns`` (by default all).
 
     The load jobs read the batch in several branches (first row per URL, anti joins,
     constraint checks), so it is materialized once instead of being cleaned per branch.
     """
     from leadforge.schemas import LEAD_COLUMNS
 
-    return _kept(spark, tables_dir).select("ingest_seq", *LEAD_COLUMNS).transform(checkpointed)
+    return _kept(spark, tables_dir).select("ingest_seq", *(columns or LEAD_COLUMNS)).transform(checkpointed)
 
 
 def insert_if_absent_job(spark, tables_dir):
@@ -220,20 +221,20 @@ def insert_if_absent_job(spark, tables_dir):
 def load_counts_job(spark, tables_dir):
     from leadforge.operators import load
 
-    return load.load_counts(_batch(spark, tables_dir), _leads(spark, tables_dir))
+    return load.load_counts(_batch(spark, tables_dir, "id", "article_url"), _leads(spark, tables_dir))
 
 
 def load_reconciliation_job(spark, tables_dir):
     from leadforge.operators import load
 
-    return load.load_reconciliation(_batch(spark, tables_dir), _leads(spark, tables_dir))
+    return load.load_reconciliation(_batch(spark, tables_dir, "id", "article_url", *load.COMPARED), _leads(spark, tables_dir))
 
 
 def check_constraints_job(spark, tables_dir):
     from leadforge.operators import load
-    from leadforge.schemas import LEAD_COLUMNS
 
-    rows = _leads(spark, tables_dir).select(*LEAD_COLUMNS).unionByName(_batch(spark, tables_dir).select(*LEAD_COLUMNS))
+    batch = _batch(spark, tables_dir, *load.CHECKED).select(*load.CHECKED)
+    rows = _leads(spark, tables_dir).select(*load.CHECKED).unionByName(batch)
     return load.check_constraints(rows)
 
 
