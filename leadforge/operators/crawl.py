@@ -60,12 +60,13 @@ def site_names(sources: DataFrame) -> list[str]:
     return sorted(r["source"] for r in sources.select("source").distinct().collect())
 
 
-def page_cards(pages: DataFrame, sources: DataFrame) -> DataFrame:
-    """Extracted fields of every card of every status-200 page (once per page).
+def page_cards(pages: DataFrame, sources: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Extracted fields of every card of every status-200 page (once per page): page id,
+    card number and the given ``columns``, or all fields.
 
     Pages are parsed where they are read, so page HTML is never shuffled; pages shipped
     twice are whole copies and give equal card rows, which are de-duplicated after the
-    parse. The page's run, source, base URL and number ride along through the parse.
+    extraction, so only the columns asked for are shuffled. The page's run, source, base URL and number ride along through the parse.
     """
     good = pages.filter((F.col("status") == 200) & F.col("html").isNotNull()).select(
         "page_id", "html", "run_id", "source", "base_url", "page_num"
@@ -74,8 +75,9 @@ def page_cards(pages: DataFrame, sources: DataFrame) -> DataFrame:
     if good.rdd.getNumPartitions() < parallelism:
         # a small input read as few splits: spread it so pages parse on every core
         good = good.repartition(parallelism)
-    cards = html_cards.split_cards(good, keep=("run_id", "source", "base_url", "page_num")).distinct()
-    return extract.extract_fields(cards, site_names(sources))
+    cards = html_cards.split_cards(good, keep=("run_id", "source", "base_url", "page_num"))
+    fields = extract.extract_fields(cards, site_names(sources))
+    return (fields if columns is None else fields.select("page_id", "card_pos", *columns)).distinct()
 
 
 def usable_records(pages: DataFrame, sources: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def usable_records(pages: DataFrame, sources: DataFrame) -> DataFrame:
     The parsed records are checkpointed once: every caller uses them more than once, and
     parsing is the most expensive step of the crawl jobs.
     """
-    fields = page_cards(pages, sources)
+    fields = page_cards(pages, sources, (*extract.RECORD_FIELDS, "run_id"))
     counted = counted_pages(pages).filter("counted").select("page_id")
     usable = fields.join(counted, "page_id", "left_semi")
     return extract.records(usable, keep=("run_id",)).transform(checkpointed)

@@ -81,6 +81,10 @@ def extract_fields(cards: DataFrame, site_names: list[str]) -> DataFrame:
     )
 
 
+# What ``records`` needs besides page and card number.
+RECORD_FIELDS = ("_name", "_amount", "_round", "_sector", "_investors", "_city", "_date", "_url", "base_url", "source")
+
+
 def records(fields: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The nine raw fields with their defaults for null or empty values (plus ``keep``)."""
     def dflt(c: str, default: str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadforge import rules
+from leadforge.operators.ranking import rank_within_groups
 from leadforge.schemas import LEAD_COLUMNS
 from leadforge.session import checkpointed
 
@@ -167,8 +168,8 @@ def facet_values(leads: DataFrame) -> DataFrame:
         .filter(F.col("value").isNotNull())
         .distinct()
     )
-    w = Window.partitionBy("facet").orderBy("value")
-    return values.select("facet", "value", F.row_number().over(w).cast("int").alias("position"))
+    ranked = rank_within_groups(values, "facet", [F.col("value").asc()], "position")
+    return ranked.select("facet", "value", F.col("position").cast("int").alias("position"))
 
 
 def lead_report(leads: DataFrame) -> DataFrame:

@@ -425,60 +425,61 @@ def _sources(spark, tables_dir):
     return read_table(spark, tables_dir, "news_sources")
 
 
-def _fields(spark, tables_dir):
+def _fields(spark, tables_dir, *columns):
+    """Page id, card number and the given fields of every card."""
     from leadforge.operators import crawl
 
-    return crawl.page_cards(_pages(spark, tables_dir), _sources(spark, tables_dir))
+    return crawl.page_cards(_pages(spark, tables_dir), _sources(spark, tables_dir), columns)
 
 
 def split_cards_job(spark, tables_dir):
-    return _fields(spark, tables_dir).select("page_id", "card_pos", "tag")
+    return _fields(spark, tables_dir, "tag")
 
 
 def card_text_job(spark, tables_dir):
-    return _fields(spark, tables_dir).select("page_id", "card_pos", "card_text")
+    return _fields(spark, tables_dir, "card_text")
 
 
 def extract_name_job(spark, tables_dir):
-    return _fields(spark, tables_dir).select("page_id", "card_pos", "name_raw")
+    return _fields(spark, tables_dir, "name_raw")
 
 
 def normalize_name_job(spark, tables_dir):
-    return _fields(spark, tables_dir).select("page_id", "card_pos", F.col("_name").alias("startup_name"))
+    return _fields(spark, tables_dir, "_name").withColumnRenamed("_name", "startup_name")
 
 
 def extract_amount_job(spark, tables_dir):
-    return _fields(spark, tables_dir).select("page_id", "card_pos", F.col("_amount").alias("funding_amount"))
+    return _fields(spark, tables_dir, "_amount").withColumnRenamed("_amount", "funding_amount")
 
 
 def extract_round_job(spark, tables_dir):
-    return _fields(spark, tables_dir).select("page_id", "card_pos", F.col("_round").alias("funding_round"))
+    return _fields(spark, tables_dir, "_round").withColumnRenamed("_round", "funding_round")
 
 
 def extract_sector_job(spark, tables_dir):
-    return _fields(spark, tables_dir).select("page_id", "card_pos", F.col("_sector").alias("sector"))
+    return _fields(spark, tables_dir, "_sector").withColumnRenamed("_sector", "sector")
 
 
 def extract_investors_job(spark, tables_dir):
-    return _fields(spark, tables_dir).select("page_id", "card_pos", F.col("_investors").alias("investor_names"))
+    return _fields(spark, tables_dir, "_investors").withColumnRenamed("_investors", "investor_names")
 
 
 def extract_city_job(spark, tables_dir):
-    return _fields(spark, tables_dir).select("page_id", "card_pos", F.col("_city").alias("city"))
+    return _fields(spark, tables_dir, "_city").withColumnRenamed("_city", "city")
 
 
 def extract_date_job(spark, tables_dir):
-    return _fields(spark, tables_dir).select("page_id", "card_pos", F.col("_date").alias("date_published"))
+    return _fields(spark, tables_dir, "_date").withColumnRenamed("_date", "date_published")
 
 
 def resolve_url_job(spark, tables_dir):
-    return _fields(spark, tables_dir).select("page_id", "card_pos", F.col("_url").alias("article_url"))
+    return _fields(spark, tables_dir, "_url").withColumnRenamed("_url", "article_url")
 
 
 def extract_records_job(spark, tables_dir):
     from leadforge.operators import extract
 
-    return extract.records(_fields(spark, tables_dir))
+    return extract.records(_fields(spark, tables_dir, *extract.RECORD_FIELDS))
 
 
 def crawl_stats_job(spark, tables_dir):
