@@ -6,6 +6,9 @@ kept apart by adding ``batch_id`` to the de-duplication key and ordering loads b
 (batch_id, ingest_seq). New leads go to partition ``load=epoch-<id>`` of the lead table;
 the stored rows a micro-batch is checked against exclude that partition, so replaying a
 micro-batch after a failure rewrites the same rows.
+
+A landing batch may arrive over several micro-batches. The name-and-date keys each one has
+kept are stored beside the lead table, so a later part of the batch can't bring them again.
 """
 
 from __future__ import annotations
@@ -18,8 +21,9 @@ from pyspark.sql import types as T
 
 from leadforge.operators import clean, load, model
 from leadforge.schemas import LEAD_COLUMNS, RAW_FIELDS
+from leadforge.session import checkpointed
 from leadforge.sources import lead_table
-from leadforge.streaming.common import file_pattern, file_stream, run_until_done
+from leadforge.streaming.common import file_pattern, file_stream, read_epochs, run_until_done, write_epoch
 
 RAW_RECORDS_SCHEMA = T.StructType(
     [T.StructField("ingest_seq", T.LongType())]
@@ -27,21 +31,42 @@ RAW_RECORDS_SCHEMA = T.StructType(
     + [T.StructField("batch_id", T.LongType()), T.StructField("landed_at", T.TimestampNTZType())]
 )
 
+_KEPT_KEYS_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("startup_name", T.StringType()),
+        T.StructField("date_published", T.DateType()),
+    ]
+)
+
+
+def _without_kept_keys(cleaned: DataFrame, path: str, epoch_id: int) -> DataFrame:
+    """``cleaned`` without the rows whose batch, name and date an earlier micro-batch kept;
+    the keys of the rows that stay are added to the table at ``path``."""
+    keys = _KEPT_KEYS_SCHEMA.fieldNames()
+    earlier = read_epochs(cleaned.sparkSession, path, _KEPT_KEYS_SCHEMA).filter(F.col("epoch") < epoch_id)
+    same = [cleaned[k].eqNullSafe(earlier[k]) for k in keys]
+    kept = cleaned.join(earlier, same, "left_anti").transform(checkpointed)
+    write_epoch(kept.select(*keys), path, epoch_id)
+    return kept
+
 
 def ingest_micro_batch(
     micro: DataFrame,
     lead_model: model.LeadModel,
     stored: DataFrame | None,
     table_path: str,
-    load_id: str,
+    epoch_id: int,
     as_of: _dt.date,
     run_ts: _dt.datetime,
 ) -> None:
     spark = micro.sparkSession
+    load_id = f"epoch-{epoch_id}"
     recs = micro.select("ingest_seq", "batch_id", *RAW_FIELDS).distinct()
     cleaned = clean.clean_records(
         recs, as_of, run_ts, dedup_keys=("batch_id", "startup_name", "date_published"), keep=("batch_id",)
     )
+    cleaned = _without_kept_keys(cleaned, f"{table_path.rstrip('/')}-kept-keys", epoch_id)
     cleaned = cleaned.withColumn("_order", F.struct("batch_id", "ingest_seq"))
     lead_table.create_lead_table(spark, table_path)
     loaded = lead_table.scan_leads(spark, table_path, with_load=True)
@@ -67,7 +92,7 @@ def incremental_ingest(
     lead_model = model.LeadModel.load(bundle_path)
 
     def apply(micro: DataFrame, epoch_id: int) -> None:
-        ingest_micro_batch(micro, lead_model, stored, table_path, f"epoch-{epoch_id}", as_of, run_ts)
+        ingest_micro_batch(micro, lead_model, stored, table_path, epoch_id, as_of, run_ts)
 
     stream = file_stream(spark, file_pattern(raw_path), RAW_RECORDS_SCHEMA)
     run_until_done(stream.writeStream.foreachBatch(apply), checkpoint)

@@ -11,11 +11,14 @@ from tests.conftest import AS_OF, RUN_TS
 
 
 def _landing(spark, sf_small, folder):
+    """The raw records in two folders; the batch in the middle is cut in two."""
     raw = spark.read.parquet(os.path.join(sf_small, "raw_records.parquet")).select(*RAW_RECORDS_SCHEMA.fieldNames())
     batches = sorted(r[0] for r in raw.select("batch_id").distinct().collect())
-    half = batches[: len(batches) // 2]
-    raw.filter(F.col("batch_id").isin(half)).coalesce(1).write.parquet(f"{folder}/part1")
-    raw.filter(~F.col("batch_id").isin(half)).coalesce(1).write.parquet(f"{folder}/part2")
+    middle = batches[len(batches) // 2]
+    cut = raw.filter(F.col("batch_id") == middle).agg(F.expr("percentile_approx(ingest_seq, 0.5)")).first()[0]
+    early = (F.col("batch_id") < middle) | ((F.col("batch_id") == middle) & (F.col("ingest_seq") <= cut))
+    raw.filter(early).coalesce(1).write.parquet(f"{folder}/part1")
+    raw.filter(~early).coalesce(1).write.parquet(f"{folder}/part2")
     return raw
 
 
