@@ -81,3 +81,14 @@ def test_export_lines(spark):
     lines = [r["line"] for r in leads_csv.export_lines(page).orderBy("line_no").collect()]
     assert lines[0] == "startup_name,sector,funding_round,funding_amount_usd_mn,investor_names,city,date_published,lead_score,lead_priority,article_url"
     assert lines[1] == '"Say ""hi""","Fintech","","12.5","A, B","Pune","","7","High","u"'
+
+
+def test_export_is_one_named_file(spark, scratch):
+    # made-up export lines, out of order
+    lines = spark.createDataFrame([(2, '"b"'), (0, "startup_name"), (1, '"ä"')], "line_no int, line string").repartition(3)
+    path = leads_csv.write_export(lines, f"{scratch}/export", "2024-01-31")
+    assert [f for f in os.listdir(f"{scratch}/export") if not f.startswith(".")] == ["startup_funding_2024-01-31.csv"]
+    with open(path, encoding="utf-8") as file:
+        assert file.read() == 'startup_name\n"ä"\n"b"\n'
+    with pytest.raises(FileExistsError):
+        leads_csv.write_export(lines, f"{scratch}/export", "2024-01-31")
