@@ -180,13 +180,30 @@ def test_quality_of_held_out_and_odd_texts(spark, odd_docs, no_docs):
     assert {r["score"] for r in quality.with_quality(odd_docs, untaught).collect()} == {0.5}
 
 
-def brute_force_license(passage):
+def brute_force_licenses(text):
+    """Every run of words against every template; of overlapping ones the run that shares most."""
     def pairs(text):
         words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
-        return set(zip(words, words[1:]))
-
-    scores = [(-2 * len(pairs(passage) & pairs(t)) / (len(pairs(passage)) + len(pairs(t))), name) for name, t in license_scan.TEMPLATES]
-    return min(scores)
+        return list(zip(words, words[1:]))
+
+    own, runs = pairs(text), []
+    for name, notice in license_scan.TEMPLATES:
+        known = set(pairs(notice))
+        for first in (k for k, pair in enumerate(own) if pair in known):
+            seen, others, found = set(), 0, []
+            for last in range(first, min(len(own), first + 2 * len(known))):
+                if own[last] in known:
+                    seen.add(own[last])
+                    found.append((2 * len(seen) / (len(seen) + others + len(known)), len(seen), last))
+                else:
+                    others += 1
+            score, shared, last = max(found)
+            runs.append((-shared, -score, name, first, last))
+    kept = []
+    for run in sorted(r for r in runs if -r[1] >= 0.8):
+        if all(run[4] + 1 < k[3] or k[4] + 1 < run[3] for k in kept):
+            kept.append(run)
+    return [(name, round(-score, 9)) for _, score, name, _, _ in kept]
 
 
 def test_licenses_equal_brute_force(spark, odd_docs):
@@ -199,12 +216,48 @@ def test_licenses_equal_brute_force(spark, odd_docs):
                 words[rng.randrange(len(words))] = "other"
             passages.append(" ".join(words))
     docs = spark.createDataFrame([(k, f"Some prose. {p}\nMore.") for k, p in enumerate(passages)], "doc_id bigint, text string")
-    got = {r["doc_id"]: (r["license"], round(r["similarity"], 9)) for r in license_scan.find_licenses(docs).collect()}
-    want = {k: (name, round(-score, 9)) for k, p in enumerate(passages) for score, name in [brute_force_license(p)] if -score >= 0.8}
-    assert got == want
+    got = [(r["doc_id"], r["license"], round(r["similarity"], 9)) for r in license_scan.find_licenses(docs).collect()]
+    want = [(k, *found) for k, p in enumerate(passages) for found in brute_force_licenses(f"Some prose. {p}\nMore.")]
+    assert sorted(got) == sorted(want) and {k for k, _, _ in want} >= set(range(0, len(passages), 4))
     assert license_scan.find_licenses(odd_docs).count() == 0
 
 
+def test_licenses_in_wrapped_notices_and_longer_sentences(spark):
+    gnu = """
+        # This program is free software: you can redistribute it and/or modify it under
+        # the terms of the GNU General Public License as published by the Free Software
+        # Foundation, either version {} of the License, or (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met:
+        1. Redistributions of source code must retain the above copyright notice, this
+           list of conditions and the following disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice,
+           this list of conditions and the following disclaimer in the documentation
+           and/or other materials provided with the distribution."""
+    texts = {
+        "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of
+        this software and associated documentation files (the "Software"), to deal in the
+        Software without restriction, including without limitation the rights to use, copy,
+        modify, merge, publish, distribute, sublicense, and/or sell copies of the Software.""",
+        "GPL-2.0": gnu.format(2),
+        "GPL-3.0": gnu.format(3),
+        "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + """
+        3. Neither the name of the copyright holder nor the names of its contributors may be
+           used to endorse or promote products derived from this software without specific
+           prior written permission.""",
+        "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+        purpose with or without fee is hereby granted, provided that the above copyright
+        notice and this permission notice appear in all copies.""",
+    }
+    docs = spark.createDataFrame([(k, f"Some prose.\n{t}\nMore.") for k, t in texts.items()], "doc_id string, text string")
+    got = license_scan.find_licenses(docs.union(docs)).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == sorted((k, k) for k in texts)
+    line = "A title\nFirst. The code is released under the MIT License and maintained by volunteers."
+    alone = license_scan.find_licenses(spark.createDataFrame([(1, line)], "doc_id int, text string")).collect()
+    assert [tuple(r) for r in alone] == [(1, 2, "MIT", 1.0, "released under the MIT License")]
+
+
 # Invented personal data.
 PRIVATE = [
     "jo.doe7@mail.example.com", "+1 (017) 555-7713", "4000038985693383", "4000 0389 8569 3383", "97.51.17.173",
