@@ -17,8 +17,14 @@ from leadforge.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a recognisable language, ``lang`` set to it; null texts and texts without letters go."""
+    """Documents with ``lang`` set to their language; null texts and texts without letters go.
+
+    Languages are learned from the documents that have a ``lang``. If none has, there is
+    nothing to learn from and ``lang`` stays as it is.
+    """
     model = language_id.fit_language_model(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language_id.with_language(docs, model).filter(F.col("lang_pred") != language_id.UNDETERMINED)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
