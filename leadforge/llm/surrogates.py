@@ -7,6 +7,9 @@ of all numbers of their length, which can't map two of them to one. Names and ad
 spelled from a keyed hash; a pass over all distinct ones finds surrogates that coincide,
 and all but one of their owners are spelled anew.
 
+A phone number is known by a plus sign, brackets or the way its digits are grouped; digits
+in one piece, or in threes like any large number, are not taken for one.
+
 Everything is built from Spark SQL functions.
 """
 
@@ -27,10 +30,25 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-
 TOKEN = r"""(?i:token|secret|password|api[_-]?key)\s?[=:]\s?["']?[A-Za-z0-9+/_-]{16,128}"""
 PHONE = r"(?<![0-9+])\+?(?:[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
 PLAIN_PHONE = r"(?<![0-9+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
+# 555-123-4567; 030 12345678; 020 7946 0958; 01 23 45 67 89; 030 12 34 56 78; 612 34 56 78; 8 495 123-45-67
+_GROUPED = "|".join([
+    r"(?:1[ .-])?[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}",
+    r"0[1-9][0-9]{0,4}(?: ?[/-] ?|[ .])[0-9]{5,8}(?:-[0-9]{1,4})?",
+    r"0[1-9][0-9]{1,3}(?: ?[/-] ?|[ .])[0-9]{3,4}[ .-][0-9]{3,4}",
+    r"0[1-9](?:[ .-][0-9]{2}){4}",
+    r"0[1-9][0-9]{1,3}(?: ?[/-] ?| )[0-9]{2}(?: [0-9]{2}){2,3}",
+    r"[6-9][0-9]{2}(?:[ -][0-9]{2}){3}",
+    r"(?:[78][ -]?)?(?:\([0-9]{3}\)|[0-9]{3})[ -]?[0-9]{3}[ -][0-9]{2}[ -][0-9]{2}",
+])
+GROUPED_PHONE = rf"(?<![0-9A-Za-z+]|[0-9][.,/-])(?:{_GROUPED})(?![0-9A-Za-z]|[.,/-][0-9])"
 CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
 IP = rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])"
-NAME = rf"(?<!\p{{L}})(?:{_MEN}|{_WOMEN})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
-ENTITY = "|".join([EMAIL, TOKEN, PHONE, PLAIN_PHONE, CARD, IP, NAME])
+_LEARNED = r"Dr|Dra|Prof|Doctora?|Doktor|Docteur|Professor|Professeur|Profesora?|Доктор|Профессор"
+_TITLES = rf"(?:(?:{_MEN}|{_WOMEN}|{_LEARNED})\.? (?:(?:med|dent|vet|jur|iur|phil|rer|nat|pol|oec|h\. ?c)\. )*)+"
+_PARTICLES = r"(?:(?:von|van|vom|zu|zur|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ten|ter) )*"
+_NAME_WORD = rf"{_PARTICLES}(?!(?:{_MEN}|{_WOMEN}|{_LEARNED})(?!\p{{L}}))\p{{Lu}}(?:[\p{{L}}'’-]+|\.(?= \p{{Lu}}))"
+NAME = rf"(?<!\p{{L}}){_TITLES}{_NAME_WORD}(?: {_NAME_WORD})*"
+ENTITY = "|".join([EMAIL, TOKEN, PHONE, PLAIN_PHONE, GROUPED_PHONE, CARD, IP, NAME])
 
 # One syllable for each of the sixteen hexadecimal digits.
 _LATIN = "ba ce di fo gu la me ni po ru sa te vi zo ka lu".split()
@@ -137,14 +155,25 @@ def _email(value: Column, key: str, tries: Callable[[Column], Column], syllables
     return F.concat(_spelled(same, key, tries(same), syllables + 6), F.lit("@mail.example."), F.element_at(F.split(same, r"\."), -1))
 
 
+def _name_words(value: Column) -> Column:
+    return F.split(F.regexp_replace(value, f"^{_TITLES}", ""), " ")
+
+
 def _name(value: Column, key: str, tries: Callable[[Column], Column], syllables: int) -> Column:
-    """Title kept, first name by the title's gender, and a last name that is the same with or without a first name."""
-    words = F.split(value, " ")
-    woman = words[0].rlike(f"^(?:{_WOMEN})\\.?$")
-    last = F.element_at(words, -1)
-    given = F.concat(_spelled(words[1], f"{key}/given", tries(words[1]), syllables), F.when(words[1].rlike(r"\p{IsCyrillic}"), F.when(woman, "на").otherwise("н")).otherwise(F.when(woman, "na").otherwise("n")))
-    family = _spelled(last, f"{key}/family", tries(last), syllables)
-    return F.concat_ws(" ", words[0], F.when(F.size(words) > 2, F.initcap(given)), F.initcap(family))
+    """Titles kept, first names by the title's gender, and a last name that is the same with or without first names."""
+    titles = F.regexp_extract(value, f"^{_TITLES}", 0)
+    woman = titles.rlike(rf"(?<!\p{{L}})(?:{_WOMEN}|Dra|Doctora|Profesora)(?!\p{{L}})")
+
+    def given(word: Column) -> Column:
+        ending = F.when(word.rlike(r"\p{IsCyrillic}"), F.when(woman, "на").otherwise("н")).otherwise(F.when(woman, "na").otherwise("n"))
+        return F.initcap(F.concat(_spelled(word, f"{key}/given", tries(word), syllables), ending))
+
+    def renamed(words: Column) -> Column:
+        last = F.element_at(words, -1)
+        family = F.initcap(_spelled(last, f"{key}/family", tries(last), syllables))
+        return F.array_join(F.array_append(F.transform(F.slice(words, F.lit(1), F.size(words) - 1), given), family), " ")
+
+    return F.concat(titles, _let(_name_words(value), renamed))
 
 
 def surrogate(entity: Column, key: str, tries: Callable[[Column], Column], syllables: int) -> Column:
@@ -152,7 +181,7 @@ def surrogate(entity: Column, key: str, tries: Callable[[Column], Column], sylla
     return (
         F.when(entity.contains("@"), _email(entity, key, tries, syllables))
         .when(entity.rlike("^[0-9]+[.][0-9]+[.][0-9]+[.][0-9]+$"), _ip(entity, key))
-        .when(entity.rlike("^[+(]|[(]"), _phone(entity, key))
+        .when(entity.rlike(f"^[+(]|[(]|^(?:{_GROUPED})$"), _phone(entity, key))
         .when(entity.rlike("^[0-9]"), _card(entity, key))
         .when(entity.rlike("[=:]"), _token(entity, key))
         .otherwise(_name(entity, key, tries, syllables))
@@ -165,7 +194,7 @@ def _repeated_spellings(entities: DataFrame, key: str, syllables: int) -> DataFr
     ``entities`` has a column ``entity``. Of words with equal surrogates the first in the
     alphabet keeps its own; the others try again until no two are equal.
     """
-    parts = F.when(F.col("entity").contains("@"), F.array(F.lower("entity"))).otherwise(F.slice(F.split("entity", " "), 2, 2))
+    parts = F.when(F.col("entity").contains("@"), F.array(F.lower("entity"))).otherwise(_name_words(F.col("entity")))
     spelled_kinds = entities.filter(F.col("entity").contains("@") | ~F.col("entity").rlike("[0-9=:]"))
     words = spelled_kinds.select(F.explode(parts).alias("word")).distinct().withColumn("tries", F.lit(0)).transform(checkpointed)
     while True:

@@ -286,6 +286,38 @@ def test_surrogates_hide_keep_format_and_stay_equal(spark, odd_docs, no_docs):
     assert surrogates.with_surrogates(no_docs, "k").count() == 0
 
 
+# Invented phone numbers and names.
+@pytest.mark.parametrize("private", [
+    ["555-123-4567", "743.555.3824", "743 555 3824", "1-743-555-3824"],
+    ["030 12345678", "030/12345678", "0171-1234567", "020 7946 0958", "01 23 45 67 89", "030 12 34 56 78"],
+    ["612 34 56 78", "8 495 123-45-67", "8 (495) 123-45-67"],
+])
+def test_surrogates_of_national_phone_numbers(spark, private):
+    rows = surrogates.with_surrogates(spark.createDataFrame([(1, " ".join(private)), (2, f"({', '.join(private)}).")], "doc_id int, text string"), "k")
+    shape = lambda s: "".join("9" if c.isdigit() else c for c in s)
+    for row, before in zip(rows.orderBy("doc_id").collect(), (" ".join(private), f"({', '.join(private)}).")):
+        assert row["n_entities"] == len(private) and shape(row["text"]) == shape(before)
+        assert not any(p in row["text"] for p in private)
+
+
+def test_surrogates_leave_dates_and_amounts(spark):
+    text = "On 01.02.2024, 2024-06-30 or 05/06/2024 at 09:30 it had 912 345 678 or 1,234,567.89 or 0.12345678 parts, 1990-2020."
+    assert surrogates.with_surrogates(spark.createDataFrame([(text,)], "text string"), "k").first()["text"] == text
+
+
+def test_surrogates_of_stacked_titles_and_long_names(spark):
+    names = [
+        ("Mr ", "John Quincy Adams"), ("Frau Dr. ", "Müller"), ("Herr Prof. Dr. med. ", "Hans Peter Müller"), ("Dr. ", "Weiß"),
+        ("Mr. ", "J. R. Smith"), ("Frau ", "von der Aue"), ("Профессор ", "Иван Ильич Петров"),
+    ]
+    docs = spark.createDataFrame([(k, f"Ask {title}{name}, please.") for k, (title, name) in enumerate(names)], "doc_id int, text string")
+    made = [r["text"] for r in surrogates.with_surrogates(docs, "k").orderBy("doc_id").collect()]
+    for (title, name), text in zip(names, made):
+        assert text.startswith(f"Ask {title}") and text.endswith(", please.") and len(text.split()) == len(f"Ask {title}{name}, please.".split())
+        assert not set(name.split()) & set(text.removesuffix(", please.").split())
+    assert made[1].split()[-2] == made[2].split()[-2]  # the same family name
+
+
 def test_surrogates_stay_distinct_when_spellings_collide(spark):
     names = [f"Mr. {a}{b}er" for a in "BDFGKLMNPRST" for b in "aeiou"]
     phones = [f"+1 (555) 010-{k:04d}" for k in range(0, 10_000, 97)]
