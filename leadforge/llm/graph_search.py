@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by inner product, with robust-pruned graphs.
 
-Vectors are dealt by a hash of their ids into shards of bounded size. Each shard gets a
+Vectors are dealt by length and by a hash of their ids into shards of bounded size. A shard
+holds lengths of one magnitude, so a very long vector costs the others no precision. It gets a
 directed graph: every vector is linked to others that a greedy search for it came across,
 without those that lie much closer to a link already kept. A query walks each shard's
 graph with a beam of candidates, and the best results of all shards are merged.
@@ -29,13 +30,14 @@ _PICKS = 4  # candidates expanded at once
 _BATCH = 512
 
 
-def _search(points: np.ndarray, links: np.ndarray, entry: int, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+def _search(points: np.ndarray, links: np.ndarray, entry: int, queries: np.ndarray, beam: int, by_product: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Per query the ``beam`` nearest nodes found and their squared distances, nearest first.
 
-    Unused places hold node -1 at infinite distance.
+    With ``by_product`` the nodes with the largest inner product come first, whatever their
+    length. Unused places hold node -1 at infinite distance.
     """
     n, rows = len(queries), np.arange(len(queries))[:, None]
-    squares = np.einsum("ij,ij->i", points, points)
+    squares = np.zeros(len(points), points.dtype) if by_product else np.einsum("ij,ij->i", points, points)
 
     def distance(nodes: np.ndarray) -> np.ndarray:
         return squares[nodes] - 2 * np.einsum("bkd,bd->bk", points[nodes], queries)
@@ -153,11 +155,12 @@ def _index(rows: pa.Table) -> pa.Table:
     vectors, node = np.unique(_matrix(rows["vector"], size), axis=0, return_inverse=True)
     ids = rows["id"].to_numpy()
     order = np.lexsort((ids, node.ravel()))
-    squares = (vectors**2).sum(axis=1)
+    scaled = vectors / np.abs(vectors).max()
+    squares = (scaled**2).sum(axis=1)
     # One more dimension gives all points the same length; then the nearest has the largest product.
     lift = np.sqrt(np.maximum(squares.max() - squares, 0))[:, None]
-    links, entry = build_graph(np.hstack([vectors, lift]).astype(np.float32))
-    packed = {"vectors": vectors, "lift": lift, "links": links.astype(np.int32), "ids": ids[order], "counts": np.bincount(node.ravel())}
+    links, entry = build_graph(np.hstack([scaled, lift]).astype(np.float32))
+    packed = {"vectors": vectors, "links": links.astype(np.int32), "ids": ids[order], "counts": np.bincount(node.ravel())}
     made = {"size": pa.array([size], pa.int32()), "shard": pa.array([shard], pa.int32()), "entry": pa.array([entry], pa.int32())}
     return pa.table(made | {k: pa.array([v.tobytes()], pa.binary()) for k, v in packed.items()})
 
@@ -165,12 +168,18 @@ def _index(rows: pa.Table) -> pa.Table:
 def graph_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """One row per shard: the graph over all usable rows of ``id`` and ``vector``.
 
-    Vectors of different sizes never share a shard. The number of shards follows the
-    number of rows, so a shard fits one task at any scale.
+    Vectors of different sizes never share a shard, nor do those whose lengths differ by more
+    than 16 times. The number of shards follows the number of rows, so a shard fits one task
+    at any scale.
     """
     shards = 1 + vectors.count() // shard_rows
-    dealt = vectors.withColumns({"size": F.size("vector"), "shard": F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")})
-    schema = "size int, shard int, entry int, vectors binary, lift binary, links binary, ids binary, counts binary"
+    largest = F.array_max(F.transform("vector", F.abs))
+    # Squares of parts of the largest component can't overflow.
+    parts = F.aggregate(F.transform("vector", lambda x: x / F.col("largest")), F.lit(0.0), lambda total, x: total + x * x)
+    magnitude = F.round((F.log2("largest") + F.log2(parts) / 2) / 4)
+    shard = magnitude * shards + F.pmod(F.xxhash64("id"), F.lit(shards))
+    dealt = vectors.withColumn("largest", largest).withColumns({"size": F.size("vector"), "shard": shard.cast("int")}).drop("largest")
+    schema = "size int, shard int, entry int, vectors binary, links binary, ids binary, counts binary"
     return dealt.groupBy("size", "shard").applyInArrow(_index, schema)
 
 
@@ -184,12 +193,12 @@ def _answer(graph: pa.Table, asked: pa.Table, k: int) -> pa.Table:
         links = np.frombuffer(row["links"], np.int32).reshape(len(vectors) + 1, -1)
         ids, counts = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["counts"], np.int64)
         firsts = np.cumsum(counts) - counts
-        points = np.hstack([vectors, np.frombuffer(row["lift"]).reshape(-1, 1)]).astype(np.float32)
+        points = (vectors / np.abs(vectors).max()).astype(np.float32)
         queries = _matrix(asked["vector"], size)
         for at in range(0, len(queries), _BATCH):
             block = queries[at : at + _BATCH]
-            lifted = np.hstack([block, np.zeros((len(block), 1))]).astype(np.float32)
-            found, _ = _search(points, links, row["entry"], lifted, max(BEAM, 2 * k))
+            scaled = (block / np.abs(block).max(axis=1, keepdims=True)).astype(np.float32)
+            found, _ = _search(points, links, row["entry"], scaled, max(BEAM, 2 * k), by_product=True)
             for own, query, nodes in zip(asked["id"].to_numpy()[at : at + _BATCH], block, found):
                 nodes = nodes[nodes >= 0]
                 scores = (vectors[nodes] * query).sum(axis=1)

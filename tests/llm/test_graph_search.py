@@ -1,6 +1,7 @@
 """Nearest neighbours against a full comparison."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from leadforge.llm.graph_search import nearest
@@ -24,6 +25,19 @@ def test_recall_and_exact_scores(spark):
     assert all(abs(r[3] - float((vectors[r[0]] * vectors[r[2]]).sum())) < 1e-12 for rows in found.values() for r in rows)
 
 
+@pytest.mark.parametrize("length", [1e5, 1e30])
+def test_one_long_vector_leaves_the_others_found(spark, length):
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(3000, 24))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[7] *= length
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(points)], "vec_id bigint, embedding array<double>")
+    got = nearest(table, F.col("vec_id") % 50 == 0).collect()
+    vectors = dict(enumerate(points))
+    want = {(q, r[2]) for q in range(0, 3000, 50) for r in expected(vectors, q, 20)}
+    assert len({(r[0], r[2]) for r in got} & want) >= 0.9 * len(want)
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     rows = [(k, [1.0, 0.0]) for k in range(100)] + [(100, [0.0, 1.0]), (101, [0.5, 0.5])]
     rows += [(200, None), (201, [0.0, 0.0]), (202, [float("nan"), 1.0]), (203, [None, 1.0]), (None, [1.0, 1.0]), (5, [1.0, 0.0])]
