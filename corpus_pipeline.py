@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leadforge.llm import bpe, decontaminate, language_id, simhash_dedup, surrogates
 from leadforge.llm.queries import surrogate_key, tokenizer_path
-from leadforge.session import work_path
+from leadforge.session import checkpointed, work_path
 from leadforge.tables import read_table
 
 
@@ -32,11 +32,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id.
 
-    Documents without an id can't be told apart and all stay.
+    Equal rows with an id count as one document. Documents without an id can't be told
+    apart and all stay.
     """
     found = simhash_dedup.near_duplicates(docs)
     copies = found.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id").transform(checkpointed)
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").distinct()).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

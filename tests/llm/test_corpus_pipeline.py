@@ -8,3 +8,10 @@ def test_documents_without_any_language_label_stay(spark):
     docs = spark.createDataFrame([(*r, None) for r in rows], "doc_id bigint, text string, lang string")
     kept = corpus_pipeline.identify_language(spark, docs, "").collect()
     assert sorted(map(tuple, kept)) == [(*r, None) for r in rows[:3]]
+
+
+def test_repeated_rows_of_a_kept_document_stay_once(spark):
+    text = "The quick brown fox jumps over the lazy dog and runs away."
+    rows = [(1, text), (1, text), (2, text), (3, "Something else entirely, with other words in it."), (None, "No id."), (None, "No id.")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], *rows[3:]], key=str)
