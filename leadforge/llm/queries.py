@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from leadforge.llm import (
     bpe,
     decontaminate,
+    exact_search,
     graph_search,
     language_id,
     license_scan,
+    prefix_trie,
     quality,
     simhash_dedup,
     substring_dedup,
     surrogates,
     token_files,
+    whitening,
 )
 from leadforge.session import work_path
 from leadforge.tables import read_table
@@ -127,3 +130,36 @@ def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its licence and similarity to the template."""
     return license_scan.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's whitened components, one per row, with the figures of the fit.
+
+    An offset common to all components would change none of them, so none is added.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    fitted = whitening.fit_whitening(vectors)
+    found = whitening.with_whitened(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    shares = F.array(*[F.lit(float(x)) for x in fitted.explained]) if fitted else F.array().cast("array<double>")
+    return found.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.n if fitted else 0).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(fitted.identity_error if fitted else 0.0).alias("identity_error"),
+    )
+
+
+def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 embeddings with the largest inner product for every fiftieth one, compared with all."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return exact_search.top_rows(vectors, F.col("vec_id") % 50 == 0).select("query_id", "rank", "vec_id", "score")
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prefix tree of all conversations, each branched off from the first of its hundred."""
+    own = F.col("conv_id")
+    turns = read_table(spark, tables_dir, "conversations")
+    return prefix_trie.prefix_trie(turns, base=own - own % 100, head=F.crc32(own.cast("string")) % 6)
