@@ -296,16 +296,21 @@ _SQL_USD = """round(CASE WHEN amt IS NULL OR amt IN ('', 'undisclosed', 'not dis
                    WHEN rupee AND contains(amt, 'lakh') THEN NULL
                    WHEN rupee THEN v * 0.12 END, 2)::DOUBLE"""
 
-NORMALIZED_SQL_CTE = f"""
-r AS (SELECT DISTINCT ingest_seq, startup_name, funding_amount, funding_round, sector, investor_names, city,
-             date_published, article_url, source FROM raw_records),
+
+def cleaning_ctes(records: str = "raw_records", missing_date: str = "DATE '2024-06-30'") -> str:
+    """The cleaning steps as common table expressions over ``records``; ``missing_date`` may
+    use a column of it named ``loaded_at``."""
+    loaded = "loaded_at, " if "loaded_at" in missing_date else ""
+    return f"""
+r AS (SELECT DISTINCT {loaded}ingest_seq, startup_name, funding_amount, funding_round, sector, investor_names, city,
+             date_published, article_url, source FROM {records}),
 a AS (SELECT *, {_AMT} AS amt, {_sql_collapse('date_published')} AS s,
              lower({_sql_trim('sector')}) AS sec, {_sql_trim('city')} AS cty FROM r),
 b AS (SELECT *, {_SQL_NUMBER} AS v, {_SQL_DOLLAR} AS dollar, {_SQL_RUPEE} AS rupee, {_SQL_DATE} AS parsed FROM a),
 n AS (SELECT ingest_seq,
         nullif(funding_amount, '') AS funding_amount_raw,
         {_SQL_USD} AS funding_amount_usd_mn,
-        coalesce(parsed, DATE '2024-06-30') AS date_published,
+        coalesce(parsed, {missing_date}) AS date_published,
         parsed IS NULL AS date_was_estimated,
         {_SQL_SECTOR} AS sector,
         {_SQL_CITY} AS city,
@@ -323,6 +328,9 @@ c AS (SELECT *, sha256(startup_name || '|' || strftime(date_published, '%Y-%m-%d
       FROM k)
 """
 
+
+NORMALIZED_SQL_CTE = cleaning_ctes()
+
 NORMALIZE_AMOUNTS_SQL = (
     f"WITH {NORMALIZED_SQL_CTE} SELECT ingest_seq, amount_text AS funding_amount_raw, funding_amount_usd_mn FROM n"
 )

@@ -401,6 +401,55 @@ def startup_entity_groups_job(spark, tables_dir):
     return analytics.startup_entity_groups(_raw(spark, tables_dir), read_table(spark, tables_dir, "news_sources"))
 
 
+def investor_influence_job(spark, tables_dir):
+    from leadforge.operators import influence
+
+    return influence.investor_influence(_leads(spark, tables_dir))
+
+
+def search_leads_job(spark, tables_dir):
+    """The 20 leads that fit each archived headline best."""
+    from leadforge.operators import lead_search
+
+    headlines = read_table(spark, tables_dir, "archive_snapshot").select(F.col("startup_name").alias("search"))
+    return lead_search.search_leads(headlines, _leads(spark, tables_dir))
+
+
+def story_at_request_job(spark, tables_dir):
+    from leadforge.operators import request_times
+
+    requests, sources = read_table(spark, tables_dir, "api_requests"), read_table(spark, tables_dir, "news_sources")
+    return request_times.story_at_request(requests, _leads(spark, tables_dir), _raw(spark, tables_dir), sources)
+
+
+def requests_during_crawl_job(spark, tables_dir):
+    from leadforge.operators import request_times
+
+    requests, pages = read_table(spark, tables_dir, "api_requests"), read_table(spark, tables_dir, "fetched_pages")
+    return request_times.requests_during_crawl(requests, pages, _raw(spark, tables_dir))
+
+
+def feature_drift_job(spark, tables_dir):
+    from leadforge.operators import drift
+
+    return drift.feature_drift(_leads(spark, tables_dir), _kept(spark, tables_dir))
+
+
+def rebuild_leads_job(spark, tables_dir):
+    """Clean the whole archive anew, merge it into the stored leads and write the rebuilt lead
+    table; prints how many leads were refreshed, added and kept."""
+    from leadforge.operators import rebuild
+    from leadforge.session import work_path
+
+    archive, sources = read_table(spark, tables_dir, "archive_snapshot"), read_table(spark, tables_dir, "news_sources")
+    rebuilt = rebuild.archive_leads(archive, sources, AS_OF, RUN_TS)
+    path = work_path(spark, "leads_rebuilt")
+    rebuild.merge_rebuilt(_leads(spark, tables_dir), rebuilt).write.mode("errorifexists").parquet(path)
+    merged = spark.read.parquet(path)
+    _report("rebuild", merged.agg(*[F.count_if(F.col("change") == c).alias(c) for c in ("refreshed", "added", "kept")]))
+    return merged
+
+
 def refresh_recency_job(spark, tables_dir):
     """Write the refreshed lead table snapshot and report the recency change per lead."""
     from leadforge.session import work_path
@@ -698,6 +747,13 @@ def stream_source_kpis_job(spark, tables_dir):
     return stream_source_kpis(spark, f"{tables_dir.rstrip('/')}/raw_records.parquet", work_path(spark, "source_kpis"))
 
 
+def high_lead_alerts_job(spark, tables_dir):
+    from leadforge.session import work_path
+    from leadforge.streaming.alerts import high_lead_alerts
+
+    return high_lead_alerts(spark, f"{tables_dir.rstrip('/')}/stored_leads.parquet", work_path(spark, "lead_alerts"))
+
+
 def batch_refresh_run_job(spark, tables_dir):
     """The whole batch over the fetch log; returns the leads this run inserted."""
     from leadforge.plans.batch import batch_refresh

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from leadforge.operators import analytics, clean, lead_queries, load
+from leadforge.operators import analytics, clean, drift, lead_queries, lead_search, load, rebuild, request_times
 from leadforge.plans import jobs
 
 CASES = [
@@ -32,8 +32,13 @@ CASES = [
     (jobs.co_investor_pairs_job, analytics.CO_INVESTOR_PAIRS_SQL),
     (jobs.late_arrival_report_job, analytics.LATE_ARRIVAL_REPORT_SQL),
     (jobs.answer_page_requests_job, analytics.ANSWER_PAGE_REQUESTS_SQL),
+    (jobs.search_leads_job, lead_search.SEARCH_LEADS_SQL),
+    (jobs.story_at_request_job, request_times.STORY_AT_REQUEST_SQL),
+    (jobs.requests_during_crawl_job, request_times.REQUESTS_DURING_CRAWL_SQL),
+    (jobs.feature_drift_job, drift.FEATURE_DRIFT_SQL),
+    (jobs.rebuild_leads_job, rebuild.REBUILD_LEADS_SQL),
 ]
-TABLES = ["raw_records", "stored_leads", "api_requests", "archive_snapshot"]
+TABLES = ["raw_records", "stored_leads", "api_requests", "archive_snapshot", "fetched_pages", "news_sources"]
 
 
 def _norm(v):
