@@ -754,6 +754,14 @@ def high_lead_alerts_job(spark, tables_dir):
     return high_lead_alerts(spark, f"{tables_dir.rstrip('/')}/stored_leads.parquet", work_path(spark, "lead_alerts"))
 
 
+def crawl_delivery_watch_job(spark, tables_dir):
+    from leadforge.session import work_path
+    from leadforge.streaming.delivery import crawl_delivery_watch
+
+    folder = tables_dir.rstrip("/")
+    return crawl_delivery_watch(spark, f"{folder}/fetched_pages.parquet", f"{folder}/raw_records.parquet", work_path(spark, "crawl_delivery"))
+
+
 def batch_refresh_run_job(spark, tables_dir):
     """The whole batch over the fetch log; returns the leads this run inserted."""
     from leadforge.plans.batch import batch_refresh
