@@ -1,14 +1,21 @@
 """Replacement of personal data by invented data of the same kind.
 
-Every e-mail address, phone number, card number, IP address, access token and titled name
-is replaced by a surrogate that depends only on a secret key and the entity, so the same
+Every e-mail address, phone number, card number, bank account (IBAN), social security number
+(123-45-6789), IP address, access token and titled name is replaced by a surrogate that depends only on a secret key and the entity, so the same
 entity gets the same surrogate in every document. Numbers go through a keyed permutation
 of all numbers of their length, which can't map two of them to one. Names and addresses are
 spelled from a keyed hash; a pass over all distinct ones finds surrogates that coincide,
 and all but one of their owners are spelled anew.
 
+The last nine digits of a phone number are replaced, so it has one surrogate with or without
+country code, however it is written. Addresses get a domain reserved for examples.
+
 A phone number is known by a plus sign, brackets or the way its digits are grouped; digits
-in one piece, or in threes like any large number, are not taken for one.
+in one piece, or in threes like any large number, are not taken for one. Names without a
+title and postal addresses are not recognized, and a name has up to eight words.
+
+Repeats in the patterns are bounded or possessive (``*+``): the regex engine goes one call
+deeper for each turn of a group it may have to step back from, and starts over at each title.
 
 Everything is built from Spark SQL functions.
 """
@@ -26,7 +33,7 @@ _SMALL_TABLE = 100_000  # rows that may be broadcast
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _MEN, _WOMEN = r"Mr|Herr|Monsieur|Señor|Sr|Господин", r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})*\.[A-Za-z]{2,24}"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9][A-Za-z0-9.-]{0,250}\.[A-Za-z]{2,24}"
 TOKEN = r"""(?i:token|secret|password|api[_-]?key)\s?[=:]\s?["']?[A-Za-z0-9+/_-]{16,128}"""
 PHONE = r"(?<![0-9+])\+?(?:[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
 PLAIN_PHONE = r"(?<![0-9+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
@@ -42,13 +49,18 @@ _GROUPED = "|".join([
 ])
 GROUPED_PHONE = rf"(?<![0-9A-Za-z+]|[0-9][.,/-])(?:{_GROUPED})(?![0-9A-Za-z]|[.,/-][0-9])"
 CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
+IBAN = r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?[0-9][A-Z0-9]{3}){1,6}(?: ?[0-9][A-Z0-9]{0,2})?(?![0-9A-Za-z])"
+SOCIAL_SECURITY = r"(?<![0-9A-Za-z+]|[0-9]-)[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z]|-[0-9])"
 IP = rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])"
 _LEARNED = r"Dr|Dra|Prof|Doctora?|Doktor|Docteur|Professor|Professeur|Profesora?|Доктор|Профессор"
-_TITLES = rf"(?:(?:{_MEN}|{_WOMEN}|{_LEARNED})\.? (?:(?:med|dent|vet|jur|iur|phil|rer|nat|pol|oec|h\. ?c)\. )*)+"
-_PARTICLES = r"(?:(?:von|van|vom|zu|zur|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ten|ter) )*"
+_TITLES = rf"(?:(?:{_MEN}|{_WOMEN}|{_LEARNED})\.? (?:(?:med|dent|vet|jur|iur|phil|rer|nat|pol|oec|h\. ?c)\. ){{0,8}}+){{1,8}}+"
+_PARTICLES = r"(?:(?:von|van|vom|zu|zur|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ten|ter) ){0,6}+"
 _NAME_WORD = rf"{_PARTICLES}(?!(?:{_MEN}|{_WOMEN}|{_LEARNED})(?!\p{{L}}))\p{{Lu}}(?:[\p{{L}}'’-]+|\.(?= \p{{Lu}}))"
-NAME = rf"(?<!\p{{L}}){_TITLES}{_NAME_WORD}(?: {_NAME_WORD})*"
-ENTITY = "|".join([EMAIL, TOKEN, PHONE, PLAIN_PHONE, GROUPED_PHONE, CARD, IP, NAME])
+NAME = rf"(?<!\p{{L}}){_TITLES}{_NAME_WORD}(?: {_NAME_WORD}){{0,7}}+"
+ENTITY = "|".join([EMAIL, TOKEN, IBAN, SOCIAL_SECURITY, PHONE, PLAIN_PHONE, GROUPED_PHONE, CARD, IP, NAME])
+# Each entity has one of these characters or a title. Most texts have neither, which is quickly seen.
+_SIGNS = "[0-9@=:]"
+_TITLE = rf"(?=[{''.join(sorted({t[0] for t in f'{_MEN}|{_WOMEN}|{_LEARNED}'.split('|')}))}])(?<!\p{{L}})(?:{_MEN}|{_WOMEN}|{_LEARNED})\.? "
 
 # One syllable for each of the sixteen hexadecimal digits.
 _LATIN = "ba ce di fo gu la me ni po ru sa te vi zo ka lu".split()
@@ -114,9 +126,29 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
-    rest = F.substring(value, F.length(country) + 1, F.length(value))
-    return F.concat(country, _in_format(rest, _permuted(_digits(rest), key)))
+    """Country and trunk codes come first and may be left out, so only the end is replaced."""
+    return _let(_digits(value), lambda digits: _in_format(
+        value, F.concat(F.substring(digits, F.lit(1), F.greatest(F.length(digits) - 9, F.lit(0))), _permuted(F.right(digits, F.lit(9)), key))
+    ))
+
+
+def iban_rest(account: Column) -> Column:
+    """The remainder by 97 of an account number without spaces; it is 1 for a valid one."""
+    moved = F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, F.lit(1), F.lit(4)))
+    values = F.transform(F.regexp_extract_all(moved, F.lit("."), F.lit(0)), lambda c: F.conv(c, 36, 10).cast("int"))
+    return F.aggregate(values, F.lit(0), lambda rest, v: (rest * F.when(v > 9, 100).otherwise(10) + v) % 97)
+
+
+def _iban(value: Column, key: str) -> Column:
+    """Country and letters stay; what is no valid account number stays as a whole."""
+    account = F.replace(value, F.lit(" "), F.lit(""))
+    body = _permuted(F.substring(_digits(value), F.lit(3), F.length(value)), key)
+
+    def checked(new: Column) -> Column:
+        blank = F.replace(_in_format(value, F.concat(F.lit("00"), new)), F.lit(" "), F.lit(""))
+        return F.concat(F.lpad((98 - iban_rest(blank)).cast("string"), 2, "0"), new)
+
+    return F.when(iban_rest(account) == 1, _in_format(value, _let(body, checked))).otherwise(value)
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -150,9 +182,10 @@ def _spelled(word: Column, key: str, tries: Column, syllables: int) -> Column:
 
 
 def _email(value: Column, key: str, tries: Callable[[Column], Column], syllables: int) -> Column:
-    """The last domain label stays; addresses that differ only in case of letters stay equal."""
+    """An address at example.com, .net or .org; ones that differ only in case of letters stay equal."""
     same = F.lower(value)
-    return F.concat(_spelled(same, key, tries(same), syllables + 6), F.lit("@mail.example."), F.element_at(F.split(same, r"\."), -1))
+    ending = F.regexp_extract(same, r"\.(com|net|org)$", 1)
+    return F.concat(_spelled(same, key, tries(same), syllables + 6), F.lit("@example."), F.when(ending == "", "com").otherwise(ending))
 
 
 def _name_words(value: Column) -> Column:
@@ -181,6 +214,8 @@ def surrogate(entity: Column, key: str, tries: Callable[[Column], Column], sylla
     return (
         F.when(entity.contains("@"), _email(entity, key, tries, syllables))
         .when(entity.rlike("^[0-9]+[.][0-9]+[.][0-9]+[.][0-9]+$"), _ip(entity, key))
+        .when(entity.rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), _in_format(entity, _permuted(_digits(entity), key)))
+        .when(entity.rlike("^[A-Z]{2}[0-9]{2}"), _iban(entity, key))
         .when(entity.rlike(f"^[+(]|[(]|^(?:{_GROUPED})$"), _phone(entity, key))
         .when(entity.rlike("^[0-9]"), _card(entity, key))
         .when(entity.rlike("[=:]"), _token(entity, key))
@@ -216,7 +251,8 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text", syllables: in
     with 0 entities. Texts without personal data stay as they are. Equal rows get equal
     results. ``key`` must be kept secret: who knows it can test guesses.
     """
-    entities = F.regexp_extract_all(F.col(text), F.lit(ENTITY), F.lit(0))
+    possible = F.col(text).rlike(_SIGNS) | F.col(text).rlike(_TITLE)
+    entities = F.when(possible, F.regexp_extract_all(F.col(text), F.lit(ENTITY), F.lit(0))).otherwise(F.array().cast("array<string>"))
     found = docs.select(F.explode(entities).alias("entity")).distinct().transform(checkpointed)
     again = _repeated_spellings(found, key, syllables).transform(checkpointed)
     if again.isEmpty():

@@ -325,3 +325,37 @@ def test_surrogates_stay_distinct_when_spellings_collide(spark):
     for syllables in (1, 7):  # one syllable has 16 spellings for 60 names
         made = [r["text"] for r in surrogates.with_surrogates(docs, "k", syllables=syllables).collect()]
         assert len(set(made)) == len(names + phones) and not set(made) & set(names + phones)
+
+
+# Invented numbers; the account numbers are well-known examples of valid ones.
+def test_surrogates_of_accounts_and_social_security_numbers(spark):
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "FR14 2004 1010 0505 0001 3M02 606"]
+    docs = spark.createDataFrame([(k, f"Pay {a} now") for k, a in enumerate(accounts)] + [(9, "SSN 123-45-6789, DE88370400440532013000.")], "doc_id int, text string")
+    made = [r["text"] for r in surrogates.with_surrogates(docs, "k").orderBy("doc_id").collect()]
+    value = lambda iban: int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4]))
+    shape = lambda text: "".join("9" if c.isdigit() else c for c in text)
+    for before, text in zip(accounts, made):
+        after = text.removeprefix("Pay ").removesuffix(" now")
+        assert after != before and shape(after) == shape(before) and value(after.replace(" ", "")) % 97 == 1
+    assert "123-45-6789" not in made[3] and made[3].endswith(", DE88370400440532013000.")  # the last is not valid
+
+
+def test_one_surrogate_for_all_ways_to_write_a_phone_number(spark):
+    ways = ["+1 (743) 555-3824", "+17435553824", "1-743-555-3824", "(743) 555-3824", "743.555.3824"]
+    docs = spark.createDataFrame(list(enumerate(ways)), "doc_id int, text string")
+    made = ["".join(c for c in r["text"] if c.isdigit())[-10:] for r in surrogates.with_surrogates(docs, "k").collect()]
+    assert len(set(made)) == 1 and made[0] != "7435553824"
+
+
+def test_surrogate_addresses_belong_to_nobody(spark):
+    docs = spark.createDataFrame([("jo@firma.de",), ("jo@shop.example.org.",)], "text string")
+    made = [r["text"] for r in surrogates.with_surrogates(docs, "k").collect()]
+    assert made[0].endswith("@example.com") and made[1].endswith("@example.org.")
+
+
+@pytest.mark.parametrize("text", [
+    "Mr. " + "Karl " * 100_000, "Mr. " * 100_000, "jo@" + "a." * 100_000 + "com", "jo" * 100_000 + "@a.com", "Herr von " + "der " * 100_000 + "Aue",
+    "Dr. " + "med. " * 100_000 + "Weiß", "1 " * 100_000, "token = " + "a1" * 100_000, "DE89 " + "3704 " * 100_000,
+], ids=["names", "titles", "labels", "letters", "particles", "fields", "digits", "token", "account"])
+def test_surrogates_of_endless_entities(spark, text):
+    assert surrogates.with_surrogates(spark.createDataFrame([(text,)], "text string"), "k").select(F.length("text")).first()[0] > 0
