@@ -7,7 +7,7 @@ than the stage at hand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadforge.llm import bpe, decontaminate, language_id, simhash_dedup, surrogates
@@ -16,6 +16,18 @@ from leadforge.session import checkpointed, work_path
 from leadforge.tables import read_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``text`` next to all other columns in one, where no operator replaces them."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    return docs.select(others.alias("other_columns"), "text")
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, with new values for those ``changed``."""
+    own = {c: F.col("text") if c == "text" else F.col("other_columns")[c] for c in docs.columns}
+    return packed.select(*[changed.get(c, value).alias(c) for c, value in own.items()])
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with ``lang`` set to their language; null texts and texts without letters go.
 
@@ -25,8 +37,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     model = language_id.fit_language_model(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language_id.with_language(docs, model).filter(F.col("lang_pred") != language_id.UNDETERMINED)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    found = language_id.with_language(_packed(docs), model).filter(F.col("lang_pred") != language_id.UNDETERMINED)
+    return _unpacked(found, docs, lang=F.col("lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,19 +57,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents of which benchmark passages cover less than a twentieth."""
-    found = decontaminate.with_benchmark_hits(docs, read_table(spark, tables_dir, "benchmark"))
-    return found.filter(~decontaminate.contaminated()).select(*docs.columns)
+    """Documents of which benchmark passages cover less than a twentieth; null and empty texts stay."""
+    found = decontaminate.with_benchmark_hits(_packed(docs), read_table(spark, tables_dir, "benchmark"))
+    return _unpacked(found.filter(~decontaminate.contaminated()), docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with surrogates in place of personal data and ``n_chars`` to match."""
-    safe = surrogates.with_surrogates(docs, surrogate_key())
-    return safe.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    """All documents, with surrogates in place of personal data and ``n_chars`` to match.
+
+    A null text stays null and so has a null ``n_chars``.
+    """
+    safe = surrogates.with_surrogates(_packed(docs), surrogate_key())
+    return _unpacked(safe, docs, n_chars=F.length("text").cast("bigint"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document's packed token ids, with their number."""
+    """Every document's packed token ids, with their number; a null text has none."""
     encoded = bpe.with_token_ids(docs.select("doc_id", "lang", "source", "text"), bpe.read_tokenizer(spark, tokenizer_path()))
     return encoded.select("doc_id", "lang", "source", bpe.n_tokens().alias("n_tokens"), "token_ids")
 
