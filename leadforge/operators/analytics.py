@@ -247,6 +247,16 @@ def answer_page_requests(requests: DataFrame, leads: DataFrame) -> DataFrame:
     return hits.select("request_id", "rank", "id")
 
 
+def lead_engagement(requests: DataFrame, leads: DataFrame) -> DataFrame:
+    """Per stored lead: how many list requests showed it, its best rank there, how often it was
+    opened and when last."""
+    shown = answer_page_requests(requests, leads).groupBy("id").agg(F.count("*").alias("shown"), F.min("rank").alias("best_rank"))
+    lookups = requests.filter("route = '/startups/:id'").select("request_id", F.col("lead_id").alias("id"), "requested_at").distinct()
+    opened = lookups.groupBy("id").agg(F.count("*").alias("opened"), F.max("requested_at").alias("last_opened_at"))
+    found = leads.select("id", "lead_score", "lead_priority").join(shown, "id", "left").join(opened, "id", "left")
+    return found.fillna(0, ["shown", "opened"]).select("id", "lead_score", "lead_priority", "shown", "best_rank", "opened", "last_opened_at")
+
+
 # ---- entity groups -------------------------------------------------------------------------
 
 
@@ -347,3 +357,10 @@ m AS (SELECT p.request_id, p.pg, p.sz, l.id,
        AND (p.city IS NULL OR l.city = p.city) AND (p.lead_priority IS NULL OR l.lead_priority = p.lead_priority)
        AND (p.ms IS NULL OR l.lead_score >= p.ms))
 SELECT request_id, rank::BIGINT AS rank, id FROM m WHERE rank > (pg - 1) * sz AND rank <= pg * sz"""
+LEAD_ENGAGEMENT_SQL = f"""
+WITH a AS ({ANSWER_PAGE_REQUESTS_SQL}),
+s AS (SELECT id, count(*) AS shown, min(rank) AS best_rank FROM a GROUP BY id),
+o AS (SELECT lead_id AS id, count(*) AS opened, max(requested_at) AS last_opened_at
+      FROM (SELECT DISTINCT request_id, lead_id, requested_at FROM api_requests WHERE route = '/startups/:id') GROUP BY lead_id)
+SELECT id, lead_score, lead_priority, coalesce(shown, 0) AS shown, best_rank, coalesce(opened, 0) AS opened, last_opened_at
+FROM stored_leads LEFT JOIN s USING (id) LEFT JOIN o USING (id)"""

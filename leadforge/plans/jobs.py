@@ -450,6 +450,41 @@ def rebuild_leads_job(spark, tables_dir):
     return merged
 
 
+def company_accounts_job(spark, tables_dir):
+    """One account per company, written as JSON lines for import into a CRM."""
+    from leadforge.operators import accounts
+    from leadforge.session import work_path
+
+    path = work_path(spark, "company_accounts")
+    found = accounts.company_accounts(_leads(spark, tables_dir)).transform(checkpointed)
+    found.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
+    return found
+
+
+def investor_follow_ons_job(spark, tables_dir):
+    from leadforge.operators import accounts
+
+    return accounts.investor_follow_ons(_leads(spark, tables_dir))
+
+
+def funding_events_job(spark, tables_dir):
+    from leadforge.operators import accounts
+
+    return accounts.funding_events(_leads(spark, tables_dir))
+
+
+def story_history_job(spark, tables_dir):
+    from leadforge.operators import story_history
+
+    return story_history.story_history(_raw(spark, tables_dir), read_table(spark, tables_dir, "news_sources"))
+
+
+def lead_engagement_job(spark, tables_dir):
+    from leadforge.operators import analytics
+
+    return analytics.lead_engagement(read_table(spark, tables_dir, "api_requests"), _leads(spark, tables_dir))
+
+
 def refresh_recency_job(spark, tables_dir):
     """Write the refreshed lead table snapshot and report the recency change per lead."""
     from leadforge.session import work_path

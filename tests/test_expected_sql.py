@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from leadforge.operators import analytics, clean, drift, lead_queries, lead_search, load, rebuild, request_times
+from leadforge.operators import accounts, analytics, clean, drift, lead_queries, lead_search, load, rebuild, request_times, story_history
 from leadforge.plans import jobs
 
 CASES = [
@@ -32,6 +32,11 @@ CASES = [
     (jobs.co_investor_pairs_job, analytics.CO_INVESTOR_PAIRS_SQL),
     (jobs.late_arrival_report_job, analytics.LATE_ARRIVAL_REPORT_SQL),
     (jobs.answer_page_requests_job, analytics.ANSWER_PAGE_REQUESTS_SQL),
+    (jobs.company_accounts_job, accounts.COMPANY_ACCOUNTS_SQL),
+    (jobs.investor_follow_ons_job, accounts.INVESTOR_FOLLOW_ONS_SQL),
+    (jobs.funding_events_job, accounts.FUNDING_EVENTS_SQL),
+    (jobs.story_history_job, story_history.STORY_HISTORY_SQL),
+    (jobs.lead_engagement_job, analytics.LEAD_ENGAGEMENT_SQL),
     (jobs.search_leads_job, lead_search.SEARCH_LEADS_SQL),
     (jobs.story_at_request_job, request_times.STORY_AT_REQUEST_SQL),
     (jobs.requests_during_crawl_job, request_times.REQUESTS_DURING_CRAWL_SQL),
@@ -46,6 +51,12 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return round(v, 6)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, dict):
+        return [(key, _norm(x)) for key, x in v.items()]
+    if isinstance(v, list):
+        return [_norm(x) for x in v]
     if hasattr(v, "as_tuple"):
         return round(float(v), 6)
     return str(v) if not isinstance(v, (int, bool, str)) else v
