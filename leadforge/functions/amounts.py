@@ -49,7 +49,7 @@ def usd_millions_of_key(s: Column, inr_rate: str = rules.INR_CRORE_TO_USD_MN) ->
     """
     num = F.regexp_extract(s, _NUMBER_RUN, 0)
     v = F.when(num != "", num.try_cast("decimal(30,10)"))
-    rate = F.lit(inr_rate).cast("decimal(4,2)")
+    rate = F.lit(inr_rate).cast("decimal(10,6)")
     dollar = s.contains("$") | s.contains("usd")
     rupee = s.contains("₹") | s.contains("inr") | s.contains("rs")
     usd = (

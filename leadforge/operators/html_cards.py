@@ -21,7 +21,7 @@ VOID_TAGS = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "keygen",
     "link", "meta", "param", "source", "track", "wbr",
 }
-SKIPPED_TEXT = {"script", "style", "template"}
+SKIPPED_TEXT = {"script", "style"}
 CARD_CLASS_WORDS = ("card", "story", "article", "result")
 TAG_CLASS_WORDS = ("tag", "category", "label", "badge")
 

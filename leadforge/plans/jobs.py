@@ -630,19 +630,16 @@ def class_weights_job(spark, tables_dir):
 
 
 def train_lead_model(spark, tables_dir, bundle_path: str | None = None):
-    """Train on stored_leads: labels, split, weights, forest; save the bundle, log the
-    holdout report and top features. Returns (model, split rows, predictions)."""
+    """Train on stored_leads: labels, split, weights, forest; save the bundle.
+    Returns (model, split rows, predictions)."""
     from leadforge.operators import model
     from leadforge.session import work_path
 
     leads = _leads(spark, tables_dir)
-    split = model.train_test_split(model.with_rule_labels(leads)).persist()
+    split = model.train_test_split(model.with_rule_labels(leads)).transform(checkpointed)
     lead_model = model.train(split, leads)
     lead_model.save(bundle_path or work_path(spark, "lead_model"))
     pred = lead_model.predict(split)
-    for r in model.classification_report(pred.filter("holdout")).collect():
-        model.log.info("holdout %s", r.asDict())
-    model.log.info("top features %s", sorted(lead_model.feature_importances(), key=lambda t: (-t[1], t[0]))[:10])
     return lead_model, split, pred
 
 
@@ -757,15 +754,14 @@ def incremental_raw_ingest_job(spark, tables_dir):
 
 
 def stream_archive_upsert_job(spark, tables_dir):
+    """Apply the landed documents to the archive; prints how many each batch brought."""
     from leadforge.session import work_path
-    from leadforge.streaming.archive_stream import stream_archive_upsert
+    from leadforge.streaming.archive_stream import processed_per_batch, stream_archive_upsert
 
-    return stream_archive_upsert(
-        spark,
-        f"{tables_dir.rstrip('/')}/raw_docs.parquet",
-        read_table(spark, tables_dir, "archive_snapshot"),
-        work_path(spark, "archive_stream"),
-    )
+    docs, root = f"{tables_dir.rstrip('/')}/raw_docs.parquet", work_path(spark, "archive_stream")
+    updated = stream_archive_upsert(spark, docs, read_table(spark, tables_dir, "archive_snapshot"), root)
+    _report("archive", processed_per_batch(spark, root))
+    return updated
 
 
 def stream_crawl_health_job(spark, tables_dir):
@@ -798,12 +794,12 @@ def crawl_delivery_watch_job(spark, tables_dir):
 
 
 def batch_refresh_run_job(spark, tables_dir):
-    """The whole batch over the fetch log; returns the leads this run inserted."""
+    """The whole batch over the fetch log; prints its counts and returns the leads this run inserted."""
     from leadforge.plans.batch import batch_refresh
     from leadforge.session import work_path
 
     root = work_path(spark, "batch_run")
-    inserted, _counts = batch_refresh(
+    inserted, counts = batch_refresh(
         spark,
         _pages(spark, tables_dir),
         _sources(spark, tables_dir),
@@ -815,4 +811,5 @@ def batch_refresh_run_job(spark, tables_dir):
         AS_OF,
         RUN_TS,
     )
+    print("batch: " + ", ".join(f"{name} {value}" for name, value in counts.items()))
     return inserted

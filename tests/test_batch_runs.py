@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from leadforge.plans import jobs
 from leadforge.plans.batch import batch_refresh
 from leadforge.sources import lead_table
 
@@ -22,3 +23,16 @@ def test_second_batch_keeps_the_first(spark, data_root, scratch):
     stored = [r["id"] for r in lead_table.scan_leads(spark, f"{scratch}/leads").select("id").collect()]
     assert first and set(stored) == first | second and len(stored) == len(first) + len(second)
     assert run(3, pages.filter("run_id % 2 = 0")) == set()
+
+
+def test_jobs_print_what_they_loaded(spark, sf_small, capsys):
+    inserted = jobs.batch_refresh_run_job(spark, sf_small).count()
+    line = next(x for x in capsys.readouterr().out.splitlines() if x.startswith("batch: "))
+    counts = {name: int(value) for name, value in (part.split() for part in line.removeprefix("batch: ").split(", "))}
+    assert counts["inserted"] == inserted and counts["inserted"] + counts["skipped"] == counts["cleaned"] and counts["archived"] > 0
+
+    jobs.stream_archive_upsert_job(spark, sf_small)
+    printed = [x.removeprefix("archive: ") for x in capsys.readouterr().out.splitlines() if x.startswith("archive: ")]
+    batches = spark.read.parquet(f"{sf_small}/raw_docs.parquet").select("batch_id").distinct().count()
+    assert 1 < len(printed) <= batches and all(x.startswith("batch_id ") and int(x.split()[-1]) > 0 for x in printed)
+    assert sum(int(x.split()[-1]) for x in printed) == counts["archived"]

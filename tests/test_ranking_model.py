@@ -35,6 +35,13 @@ def test_split_counts_and_repeatability(spark, sf_small):
     assert sum(r["rows"] * r["weight"] for r in weights) == pytest.approx(leads.count())
 
 
+def test_model_agrees_with_the_rules_on_many_leads(spark, data_root):
+    from leadforge.plans import jobs
+
+    shares = jobs.model_rule_agreement_job(spark, f"{data_root}/sf0.1").collect()
+    assert sum(r["share"] for r in shares if r["label"] == r["predicted"]) >= 0.85
+
+
 def test_too_few_rows(spark):
     tiny = spark.createDataFrame([(str(i), "Low") for i in range(5)], "id string, label string")
     with pytest.raises(model.ModelError):
