@@ -4,7 +4,8 @@ Vectors are dealt by length and by a hash of their ids into shards of bounded si
 holds lengths of one magnitude, so a very long vector costs the others no precision. It gets a
 directed graph: every vector is linked to others that a greedy search for it came across,
 without those that lie much closer to a link already kept. A query walks each shard's
-graph with a beam of candidates, and the best results of all shards are merged.
+graph with a beam of candidates, and the best results of all shards are merged. How wide the
+beam must be depends on the data, so every shard tries it out on some of its own vectors.
 
 Equal vectors are one node with a list of ids, so copies cost nothing and lose nothing.
 """
@@ -21,9 +22,11 @@ from pyspark.sql import functions as F
 from leadforge.session import checkpointed
 
 SHARD_ROWS = 20_000
-QUERY_BLOCK = 1024
+QUERY_BLOCK = SHARD_ROWS  # as each block gets a copy of every graph, it should not be smaller than one
 DEGREE = 32
-BEAM = 128
+BEAM = 128  # the narrowest; it is doubled up to three times
+RECALL = 0.95  # wanted of a shard's own trial
+_TRIALS = 64
 BUILD_BEAM = 64
 RELAXED = 1.2  # how much longer than the detour a link may be before it is dropped
 _PICKS = 4  # candidates expanded at once
@@ -138,6 +141,18 @@ def _link_back(points: np.ndarray, links: np.ndarray, nodes: np.ndarray, degree:
         to, back = to[~fits], back[~fits]
 
 
+def fitting_beam(points: np.ndarray, links: np.ndarray, entry: int, k: int = 20) -> int:
+    """The narrowest beam that finds enough of the ``k`` largest products of some of the points."""
+    queries = points[np.random.default_rng(5).permutation(len(points))[:_TRIALS]]
+    k = min(k, len(points))
+    best = np.argpartition(-(queries @ points.T), k - 1, axis=1)[:, :k]
+    for beam in (BEAM, 2 * BEAM, 4 * BEAM):
+        found, _ = _search(points, links, entry, queries, beam, by_product=True)
+        if np.mean([np.isin(b, f).mean() for b, f in zip(best, found)]) >= RECALL:
+            return beam
+    return 8 * BEAM
+
+
 def usable(vector: Column) -> Column:
     """True for vectors with finite components that are not all zero."""
     numbers = vector.cast("array<double>")
@@ -160,8 +175,9 @@ def _index(rows: pa.Table) -> pa.Table:
     # One more dimension gives all points the same length; then the nearest has the largest product.
     lift = np.sqrt(np.maximum(squares.max() - squares, 0))[:, None]
     links, entry = build_graph(np.hstack([scaled, lift]).astype(np.float32))
+    beam = fitting_beam(scaled.astype(np.float32), links, entry)
     packed = {"vectors": vectors, "links": links.astype(np.int32), "ids": ids[order], "counts": np.bincount(node.ravel())}
-    made = {"size": pa.array([size], pa.int32()), "shard": pa.array([shard], pa.int32()), "entry": pa.array([entry], pa.int32())}
+    made = {"size": pa.array([size], pa.int32()), "shard": pa.array([shard], pa.int32()), "entry": pa.array([entry], pa.int32()), "beam": pa.array([beam], pa.int32())}
     return pa.table(made | {k: pa.array([v.tobytes()], pa.binary()) for k, v in packed.items()})
 
 
@@ -179,7 +195,7 @@ def graph_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     magnitude = F.round((F.log2("largest") + F.log2(parts) / 2) / 4)
     shard = magnitude * shards + F.pmod(F.xxhash64("id"), F.lit(shards))
     dealt = vectors.withColumn("largest", largest).withColumns({"size": F.size("vector"), "shard": shard.cast("int")}).drop("largest")
-    schema = "size int, shard int, entry int, vectors binary, links binary, ids binary, counts binary"
+    schema = "size int, shard int, entry int, beam int, vectors binary, links binary, ids binary, counts binary"
     return dealt.groupBy("size", "shard").applyInArrow(_index, schema)
 
 
@@ -198,7 +214,7 @@ def _answer(graph: pa.Table, asked: pa.Table, k: int) -> pa.Table:
         for at in range(0, len(queries), _BATCH):
             block = queries[at : at + _BATCH]
             scaled = (block / np.abs(block).max(axis=1, keepdims=True)).astype(np.float32)
-            found, _ = _search(points, links, row["entry"], scaled, max(BEAM, 2 * k), by_product=True)
+            found, _ = _search(points, links, row["entry"], scaled, max(row["beam"], 2 * k), by_product=True)
             for own, query, nodes in zip(asked["id"].to_numpy()[at : at + _BATCH], block, found):
                 nodes = nodes[nodes >= 0]
                 scores = (vectors[nodes] * query).sum(axis=1)

@@ -25,6 +25,18 @@ def test_recall_and_exact_scores(spark):
     assert all(abs(r[3] - float((vectors[r[0]] * vectors[r[2]]).sum())) < 1e-12 for rows in found.values() for r in rows)
 
 
+def test_recall_on_many_vectors_without_any_structure(spark):
+    vectors = np.random.default_rng(6).normal(size=(15_000, 64))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    queries = np.arange(0, 15_000, 50)
+    products = vectors[queries] @ vectors.T
+    products[np.arange(len(queries)), queries] = -np.inf
+    best = np.argpartition(-products, 19, axis=1)[:, :20]
+    want = {(int(q), int(v)) for q, own in zip(queries, best) for v in own}
+    got = {(r["query_id"], r["vec_id"]) for r in nearest(table, F.col("vec_id") % 50 == 0).collect()}
+    assert len(got & want) >= 0.9 * len(want)
+
+
 @pytest.mark.parametrize("length", [1e5, 1e30])
 def test_one_long_vector_leaves_the_others_found(spark, length):
     rng = np.random.default_rng(2)
