@@ -202,6 +202,17 @@ def cleaning_summary(raw: DataFrame, as_of: _dt.date) -> DataFrame:
                ["rows_loaded", "duplicates_dropped", "rows_kept", "amounts_parsed", "dates_estimated"]])
 
 
+def summary_of(leads: DataFrame, rows_loaded: int) -> DataFrame:
+    """The same counts from leads already cleaned out of ``rows_loaded`` distinct records."""
+    return leads.agg(
+        F.lit(rows_loaded).alias("rows_loaded"),
+        (F.lit(rows_loaded) - F.count("*")).alias("duplicates_dropped"),
+        F.count("*").alias("rows_kept"),
+        F.count("funding_amount_usd_mn").alias("amounts_parsed"),
+        F.count_if("date_was_estimated").alias("dates_estimated"),
+    )
+
+
 def duplicate_audit(raw: DataFrame, as_of: _dt.date) -> DataFrame:
     """Every record dropped by de-duplication, with the record kept in its place.
 

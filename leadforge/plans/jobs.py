@@ -95,7 +95,7 @@ def raw_to_clean_leads_job(spark, tables_dir):
         raise EmptyInputError("no raw records to clean")
     leads = clean.clean_leads(raw, AS_OF, RUN_TS).transform(checkpointed)
     leads_csv.write_leads_csv(leads, work_path(spark, "cleaned_leads"))
-    _report("cleaning", clean.cleaning_summary(raw, AS_OF))
+    _report("cleaning", clean.summary_of(leads, raw.select("ingest_seq").distinct().count()))
     return leads
 
 
