@@ -730,6 +730,23 @@ def rescore_stored_leads_job(spark, tables_dir):
     return spark.read.parquet(path)
 
 
+def retrain_on_feedback_job(spark, tables_dir):
+    """Retrain the lead model on marks for a few leads and rescore all; saves the last model.
+
+    The lead table holds no marks. Stand-in users call a lead good if it raised 5 million
+    dollars or more or belongs to one of three sectors.
+    """
+    from leadforge.operators import feedback
+    from leadforge.session import work_path
+
+    amount = F.coalesce(F.nanvl(F.col("funding_amount_usd_mn"), F.lit(0.0)), F.lit(0.0))
+    good = (amount >= 5) | F.coalesce(F.col("sector").isin("Logistics", "Mobility", "Climate"), F.lit(False))
+    scored, learned = feedback.learn_from_marks(_leads(spark, tables_dir), good)
+    if learned is not None:
+        learned.save(work_path(spark, "feedback_model"))
+    return scored
+
+
 # ---- streaming --------------------------------------------------------------------------------
 
 
