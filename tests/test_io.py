@@ -5,9 +5,10 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from leadforge.schemas import LEAD_COLUMNS
-from leadforge.sources import lead_table, leads_csv, raw_json
+from leadforge.sources import lead_table, leads_csv, raw_json, versions
 
 
 def test_lead_csv_round_trip(spark, sf_small, scratch):
@@ -92,3 +93,14 @@ def test_export_is_one_named_file(spark, scratch):
         assert file.read() == 'startup_name\n"ä"\n"b"\n'
     with pytest.raises(FileExistsError):
         leads_csv.write_export(lines, f"{scratch}/export", "2024-01-31")
+
+
+def test_newest_finished_write_of_a_load_counts(spark, scratch):
+    path, schema = f"{scratch}/loads", StructType([StructField("n", LongType()), StructField("load", StringType())])
+    assert versions.read_loads(spark, path, "load", schema).isEmpty()
+    for load, rows in [("a/b", 2), ("c", 3), ("a/b", 5), ("d", 4), ("d", 0)]:
+        versions.write_load(spark.range(rows).toDF("n"), path, "load", load)
+    unfinished = spark.range(9).toDF("n").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.parquet(versions.new_version_path(f"{path}/load=c"))
+    counts = versions.read_loads(spark, path, "load", schema).groupBy("load").count().collect()
+    assert sorted(map(tuple, counts)) == [("a/b", 5), ("c", 3)]
