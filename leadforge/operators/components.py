@@ -4,11 +4,14 @@ Each round replaces every link by links to smaller nodes: first a node's links a
 to the smallest node its neighbour knows, then all parents of a node are linked to the
 smallest of them. Long chains shrink by more than half per round, so the number of rounds
 grows with the logarithm of the longest chain, not with its length.
+
+The smallest parent of a node comes from an aggregate that starts before the shuffle, and
+is joined to the links, so the links of a node that holds most of them can be split.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadforge.session import checkpointed
@@ -35,14 +38,14 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
             parents.join(tops.withColumnRenamed("node", "parent"), "parent", "left")
             .select("node", F.coalesce("top", "parent").alias("parent"))
             .distinct()
-            .withColumn("top", F.min("parent").over(Window.partitionBy("node")))
         )
+        lowest = raised.groupBy("node").agg(F.min("parent").alias("top"))
         star = F.array(
             F.struct("node", F.col("top").alias("parent")),
             F.struct(F.col("parent").alias("node"), F.col("top").alias("parent")),
         )
         parents = (
-            raised.select(F.inline(star)).filter("node <> parent").distinct().transform(checkpointed)
+            raised.join(lowest, "node").select(F.inline(star)).filter("node <> parent").distinct().transform(checkpointed)
         )
     return parents.select("node", F.col("parent").alias("component"))
 
