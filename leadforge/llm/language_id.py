@@ -35,15 +35,16 @@ class LanguageModel:
 def _pieces(texts: list[str]) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray]]:
     """Groups of texts as ``(owner of each piece, buckets by n-gram length, piece starts)``.
 
-    A long text is cut into pieces; only the few n-grams across a cut are left out.
+    A long text is cut into pieces. A piece goes on for the length of an n-gram into the next
+    one, so that n-grams across the cut count too.
     """
     owners: list[int] = []
     parts: list[str] = []
     size = 0
-    for k, text in enumerate(texts):
+    for k, text in enumerate(map(str.lower, texts)):
         for at in range(0, max(1, len(text)), _PIECE_CHARS):
             owners.append(k)
-            parts.append(text[at : at + _PIECE_CHARS])
+            parts.append(text[at : at + _PIECE_CHARS + len(_PAD)])
             size += len(parts[-1]) + len(_PAD)
             if size >= _PIECE_CHARS:
                 yield _hashed(owners, parts)
@@ -53,7 +54,6 @@ def _pieces(texts: list[str]) -> Iterator[tuple[np.ndarray, list[np.ndarray], np
 
 
 def _hashed(owners: list[int], parts: list[str]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    parts = [p.lower() for p in parts]
     codes = np.frombuffer((_PAD.join(parts) + _PAD * 2).encode("utf-32-le", "surrogatepass"), np.uint32)
     total = len(codes) - len(_PAD)
     sizes = np.fromiter(map(len, parts), np.int64, len(parts)) + len(_PAD)
@@ -64,6 +64,8 @@ def _hashed(owners: list[int], parts: list[str]) -> tuple[np.ndarray, list[np.nd
         state = (state ^ (state >> np.uint32(15)) ^ codes[n : n + total]) * _MULTIPLIER + np.uint32(n)
         bucket = (state >> np.uint32(17)).astype(np.int64)
         bucket[padding | (codes[n : n + total] == 0)] = BUCKETS
+        for start, part in zip(starts, parts):
+            bucket[start + _PIECE_CHARS : start + len(part)] = BUCKETS  # the next piece counts them
         grams.append(bucket)
     return np.asarray(owners), grams, starts
 

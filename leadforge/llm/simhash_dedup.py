@@ -4,7 +4,7 @@ A fingerprint has 64 bits. Two fingerprints that differ in at most ``d`` bits ag
 ``d // 2`` bits in one of their two 32-bit halves. Every fingerprint is therefore stored
 under both halves, and looks up all halves within that small distance of its own. Each
 match is verified on the whole fingerprint. Equal fingerprints are grouped before, so a
-text copied many times is looked up once.
+text copied many times is looked up once, and its copies are spread over several tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from leadforge.llm.arrow import append_columns, raw_texts
 from leadforge.operators.components import connected_components
+from leadforge.operators.skew import hot_keys, join_per_key
 from leadforge.session import checkpointed
 
 _SEGMENT_BITS = 32
@@ -99,7 +100,9 @@ def near_duplicates(
     """
     own = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     prints = with_fingerprints(own, "text", shingle_words, seed).select("id", "fingerprint").transform(checkpointed)
-    groups = prints.groupBy("fingerprint").agg(F.min("id").alias("node")).filter("node is not null").transform(checkpointed)
+    sizes = prints.groupBy("fingerprint").agg(F.min("id").alias("node"), F.count("*").alias("copies")).transform(checkpointed)
+    groups = sizes.filter("node is not null").drop("copies")
     found = connected_components(fingerprint_links(groups, max_distance), "left", "right")
     classes = groups.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(classes, "fingerprint", "left").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    classified = join_per_key(prints, classes, ["fingerprint"], hot_keys(sizes, ["fingerprint"], "copies"), "left")
+    return classified.select(F.col("id").alias(id_col), "fingerprint", "component_id")

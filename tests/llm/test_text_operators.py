@@ -66,6 +66,37 @@ def test_pairs_of_equal_letters_merge_from_the_left(settings, tokenizer_file):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_language_counts_do_not_depend_on_where_long_texts_are_cut(monkeypatch):
+    texts = ["Straße nach İzmir, " * 9, "ab", "", "x" * 15, "y" * 16]
+
+    def counts():
+        total = np.zeros((len(texts), language_id.BUCKETS + 1), np.int64)
+        for owners, grams, starts in language_id._pieces(texts):
+            places = np.repeat(owners, np.diff([*starts, len(grams[0])]))
+            for bucket in grams:
+                np.add.at(total, (places, bucket), 1)
+        return total[:, : language_id.BUCKETS]
+
+    whole = counts()
+    monkeypatch.setattr(language_id, "_PIECE_CHARS", 5)
+    assert (counts() == whole).all()
+
+
+def test_copies_of_one_text_are_spread_over_tasks(spark):
+    copies = spark.range(600_000).select(F.col("id").alias("doc_id"), F.lit("").alias("text"))
+    # Without these Spark would put so few rows in one task, or send the groups to all tasks.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = simhash_dedup.near_duplicates(copies)
+        tasks = found.filter("component_id = 0").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sum(t["count"] for t in tasks) == 600_000 and len(tasks) > 1
+
+
 def brute_force_repeats(texts, window):
     first = {}
     for number in sorted(texts):
