@@ -1,22 +1,30 @@
 """Free-text search over leads: the best matches for many searches at once.
 
-Leads are held in an inverted index: a posting for each word of each lead, with what the word
-adds to the lead's score (its impact, by BM25). A search needs only a part of the postings of
-its common words. The highest impacts of each word show quickly which score a lead must reach
-to be among the best; a posting is read only if its lead can still reach that with the less
-weighty words of the search. The leads found this way are then scored in full, so the result
-is that of a full scan.
+Leads are dealt into blocks and searches into parts, and each task answers one part of the
+searches from one block of leads. A task reads a lead only if it can still be among the best
+with the less weighty words of the search, and gives back no more than the best leads, so that
+pairs of searches and leads are never written or shuffled. The best of all blocks are those
+of a full scan.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadforge.operators.analytics import small_dimension
 from leadforge.session import checkpointed
 
 _WORD = r"[\p{L}\p{M}\p{Nd}]+"
-_BANDS = 16
+_BLOCK_WORDS = 4_000_000  # words of the leads in one block
+_PART_SEARCHES = 30_000
 _MARGIN = 1e-5  # more than rounding can make of two scores
 
 
@@ -25,33 +33,94 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
 
 
-def lead_index(leads: DataFrame) -> DataFrame:
-    """``(word, id, impact)``: the BM25 score that each word of a lead's name, investors and
-    city gives it."""
+def weighted_leads(leads: DataFrame, words: DataFrame) -> tuple[DataFrame, int]:
+    """``(id, words)``: for each lead, those of its name's, investors' and city's words that
+    ``words`` holds, with the BM25 score (impact) that each gives it; and the number of words
+    in all leads."""
     text = F.concat_ws(" ", "startup_name", "investor_names", "city")
-    docs = leads.select("id", words_of(text).alias("words")).withColumn("length", F.size("words"))
-    n_leads, mean = docs.agg(F.count("*"), F.avg("length")).first()
-    counts = docs.select("id", "length", F.explode("words").alias("word")).groupBy("id", "length", "word").agg(F.count("*").alias("f"))
-    counts = counts.transform(checkpointed)
-    per_word = counts.groupBy("word").agg(F.count("*").alias("n"))
-    rarity = F.log(1 + (F.lit(n_leads or 0) - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    impact = rarity * 2.2 * F.col("f") / (F.col("f") + 0.3 + 0.9 * F.col("length") / F.lit(mean or 1.0))
-    return counts.join(per_word, "word").select("word", "id", impact.alias("impact"))
-
-
-def _bars(asked: DataFrame, index: DataFrame, k: int) -> DataFrame:
-    """Each word of each search with the impact a posting must have to matter for it."""
-    per_word = Window.partitionBy("word").orderBy(F.desc("impact"), "id")
-    tops = index.withColumn("place", F.row_number().over(per_word)).filter(F.col("place") <= k).transform(checkpointed)
-    most = tops.filter("place = 1").select("word", F.col("impact").alias("most"))
-    # These few leads reach at least this much, so the k-th of them is a bar for all others.
-    partly = asked.join(tops, "word").groupBy("terms", "id").agg(F.sum("impact").alias("score"))
-    per_search = Window.partitionBy("terms").orderBy(F.desc("score"), "id")
-    bars = partly.withColumn("place", F.row_number().over(per_search)).filter(F.col("place") == k).select("terms", F.col("score").alias("bar"))
-    # A lead is looked for under the weightiest word it shares, so only lighter ones can add to that.
-    lighter = Window.partitionBy("terms").orderBy(F.desc("most"), "word").rowsBetween(1, Window.unboundedFollowing)
-    words = asked.join(most, "word").withColumn("rest", F.coalesce(F.sum("most").over(lighter), F.lit(0.0)))
-    return words.join(bars, "terms", "left").select("terms", "word", "most", (F.coalesce("bar", F.lit(0.0)) - F.col("rest") - _MARGIN).alias("needed"))
+    docs = leads.select("id", words_of(text).alias("own")).withColumn("length", F.size("own"))
+    n_leads, total = docs.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    per_word = docs.select(F.explode(F.array_distinct("own")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    rarity = F.log(1 + (F.lit(n_leads) - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    rare = per_word.join(words, "word", "left_semi").select("word", rarity.alias("rarity")).transform(checkpointed)
+    known = docs.select("id", "length", F.explode("own").alias("word")).join(small_dimension(rare, 200_000), "word")
+    counts = known.groupBy("id", "length", "word", "rarity").agg(F.count("*").alias("f"))
+    mean = total / n_leads if total else 1.0
+    impact = F.col("rarity") * 2.2 * F.col("f") / (F.col("f") + 0.3 + 0.9 * F.col("length") / F.lit(mean))
+    return counts.groupBy("id").agg(F.collect_list(F.struct("word", impact.alias("impact"))).alias("words")), total
+
+
+class _Postings(NamedTuple):
+    """The leads of a block that hold one word."""
+
+    leads: np.ndarray  # ascending
+    impacts: np.ndarray
+    falling: np.ndarray  # places in the two above, by falling impact
+
+
+def _postings(ids: pa.Array, words: pa.ListArray) -> dict[str, _Postings]:
+    """By word; leads are numbered in the order of their ids."""
+    number = np.empty(len(ids), dtype=np.int64)
+    number[pc.sort_indices(ids).to_numpy()] = np.arange(len(ids))
+    lead, flat = number[pc.list_parent_indices(words).to_numpy()], words.flatten()
+    names, impact = flat.field("word").dictionary_encode(), flat.field("impact").to_numpy()
+    code = names.indices.to_numpy()
+    order = np.lexsort((lead, code))
+    ends = np.cumsum(np.bincount(code, minlength=len(names.dictionary)))
+    out = {}
+    for word, start, end in zip(names.dictionary.to_pylist(), [0, *ends], ends):
+        own = order[start:end]
+        out[word] = _Postings(lead[own], impact[own], np.argsort(-impact[own], kind="stable"))
+    return out
+
+
+def _best_leads(own: list[_Postings], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers and scores of the ``k`` best leads for a search with these words."""
+    heavy = sorted(own, key=lambda p: -p.impacts[p.falling[0]])
+    # k leads reach at least this much.
+    bar = max((p.impacts[p.falling[k - 1]] for p in own if len(p.leads) >= k), default=0.0)
+    rest = sum(p.impacts[p.falling[0]] for p in own)
+    leads, scores = [], []
+    for p in heavy:
+        # A lead is looked for under the weightiest word it shares, so only lighter ones can add to that.
+        rest -= p.impacts[p.falling[0]]
+        near = p.falling[: np.searchsorted(-p.impacts[p.falling], rest + _MARGIN - bar, side="right")]
+        found, score = p.leads[near], np.zeros(len(near))
+        for q in own:
+            at = np.minimum(np.searchsorted(q.leads, found), len(q.leads) - 1)
+            score += np.where(q.leads[at] == found, q.impacts[at], 0.0)
+        if len(score) >= k:
+            bar = max(bar, np.partition(score, -k)[-k])
+        leads.append(found)
+        scores.append(score)
+    lead, score = np.concatenate(leads), np.concatenate(scores)
+    high = score >= bar - _MARGIN
+    lead, first = np.unique(lead[high], return_index=True)
+    score = score[high][first]
+    best = np.lexsort((lead, -np.round(score, 6)))[:k]
+    return lead[best], score[best]
+
+
+def _answers(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def run(leads: pa.Table, searches: pa.Table) -> pa.Table:
+        schema = pa.schema([("asked", pa.int64()), ("id", pa.string()), ("score", pa.float64())])
+        if not leads.num_rows or not searches.num_rows:
+            return schema.empty_table()
+        ids = pa.concat_arrays(leads["id"].chunks)
+        postings = _postings(ids, pa.concat_arrays(leads["words"].chunks))
+        asked, found, scores = [], [np.empty(0, dtype=np.int64)], [np.empty(0)]
+        for number, terms in zip(searches["asked"].to_pylist(), searches["terms"].to_pylist()):
+            own = [postings[w] for w in terms if w in postings]
+            if own:
+                lead, score = _best_leads(own, k)
+                asked.append(np.full(len(lead), number))
+                found.append(lead)
+                scores.append(score)
+        in_order = ids.take(pc.sort_indices(ids))
+        numbers = np.concatenate([np.empty(0, dtype=np.int64), *asked])
+        return pa.table([pa.array(numbers), in_order.take(pa.array(np.concatenate(found))), pa.array(np.concatenate(scores))], schema=schema)
+
+    return run
 
 
 def search_leads(searches: DataFrame, leads: DataFrame, k: int = 20, search: str = "search") -> DataFrame:
@@ -60,29 +129,21 @@ def search_leads(searches: DataFrame, leads: DataFrame, k: int = 20, search: str
     Scores are rounded to 6 decimals; equal ones are ranked by id. Leads that share no word
     with a search are never found. Searches with the same words are answered once.
     """
-    index = lead_index(leads).transform(checkpointed)
     texts = searches.select(F.col(search).alias("search")).filter("search is not null").distinct()
-    texts = texts.withColumn("terms", F.array_sort(F.array_distinct(words_of(F.col("search"))))).transform(checkpointed)
-    asked = texts.select("terms").distinct().select("terms", F.explode("terms").alias("word"))
-
-    def band(share: Column) -> Column:
-        return F.greatest(F.floor(share * _BANDS), F.lit(0))
-
-    # Postings stand in bands of impact, so that a join meets only those above the bar.
-    words = _bars(asked, index, k).transform(checkpointed)
-    reach = words.filter(F.col("needed") <= F.col("most"))
-    reach = reach.withColumn("band", F.explode(F.sequence(band(F.col("needed") / F.col("most")), F.lit(_BANDS).cast("bigint"))))
-    most = words.select("word", F.col("most").alias("highest")).distinct()
-    postings = index.join(most, "word").withColumn("band", band(F.col("impact") / F.col("highest")))
-    found = reach.join(postings, ["word", "band"]).filter("impact >= needed").select("terms", "id").distinct()
-
-    whole = index.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("word", "impact"))).alias("words"))
-    shared = F.filter("words", lambda w: F.array_contains("terms", w["word"]))
-    score = F.round(F.aggregate(shared, F.lit(0.0), lambda total, w: total + w["impact"]), 6)
-    scored = found.join(whole, "id").select("terms", "id", score.alias("score"))
-    order = Window.partitionBy("terms").orderBy(F.desc("score"), "id")
-    best = scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-    return texts.join(best, "terms").select("search", "rank", "id", "score")
+    texts = texts.withColumn("terms", F.array_sort(F.array_distinct(words_of(F.col("search")))))
+    asked = texts.select("terms").distinct().filter(F.size("terms") > 0).withColumn("asked", F.monotonically_increasing_id()).transform(checkpointed)
+    weighted, n_words = weighted_leads(leads, asked.select(F.explode("terms").alias("word")).distinct())
+
+    n_blocks, n_parts = math.ceil(n_words / _BLOCK_WORDS) or 1, math.ceil(asked.count() / _PART_SEARCHES) or 1
+    block, part = F.pmod(F.xxhash64("id"), F.lit(n_blocks)), F.pmod(F.xxhash64("asked"), F.lit(n_parts))
+    every = {n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))) for n in (n_blocks, n_parts)}
+    dealt_leads = weighted.filter("id is not null").select("id", "words", block.alias("block"), every[n_parts].alias("part"))
+    dealt_searches = asked.select("asked", "terms", part.alias("part"), every[n_blocks].alias("block"))
+    found = dealt_leads.groupBy("block", "part").cogroup(dealt_searches.groupBy("block", "part")).applyInArrow(_answers(k), "asked bigint, id string, score double")
+
+    order = Window.partitionBy("asked").orderBy(F.desc("score"), "id")
+    best = found.withColumn("score", F.round("score", 6)).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return texts.join(asked, "terms").join(best, "asked").select("search", "rank", "id", "score")
 
 
 # Expected-result SQL (DuckDB): a full scan of all leads for every search.

@@ -1,11 +1,14 @@
 """Investor influence, lead search, feature drift and the rebuilt lead table."""
 
 import datetime as dt
+import math
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from leadforge.operators import lead_search
 from leadforge.operators.drift import feature_drift
 from leadforge.operators.influence import investor_influence
 from leadforge.operators.lead_search import search_leads
@@ -64,6 +67,45 @@ def test_search_ignores_case_punctuation_order_and_repeats(spark):
     assert [x[0] for x in found["zürich"]] == ["4"]
 
 
+def rows_shuffled(df):
+    """Rows that the exchanges of an executed query wrote."""
+    plans, total = [df._jdf.queryExecution().executedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        if kind == "ShuffleExchangeExec":
+            total += plan.metrics().apply("shuffleRecordsWritten").value()
+        plans += [plan.children().apply(k) for k in range(plan.children().size())]
+    return total
+
+
+def test_search_shuffles_no_pairs_of_searches_and_leads(spark, monkeypatch):
+    monkeypatch.setattr(lead_search, "_BLOCK_WORDS", 3_000, raising=False)
+    monkeypatch.setattr(lead_search, "_PART_SEARCHES", 150, raising=False)
+    names = [f"first{k % 5} second{k % 7} third{k % 11}" + " more" * (k % 3) for k in range(3000)]
+    leads = spark.createDataFrame([(f"{k:05}", n, None, None) for k, n in enumerate(names)], "id string, startup_name string, investor_names string, city string")
+    texts = [f"first{a} second{b} other{c}" for a in range(5) for b in range(7) for c in range(10)]
+    got = search_leads(spark.createDataFrame([(t,) for t in texts], "search string"), leads)
+    rows = got.collect()
+    assert len(rows) == 20 * len(texts)
+    assert rows_shuffled(got) < 60_000  # the searches share words with about 330,000 leads in all
+
+    words = [n.split() for n in names]
+    n = Counter(w for own in words for w in set(own))
+    mean = sum(map(len, words)) / len(words)
+
+    def score(terms, own):
+        return sum(math.log(1 + (3000 - n[w] + 0.5) / (n[w] + 0.5)) * 2.2 * own.count(w) / (own.count(w) + 0.3 + 0.9 * len(own) / mean) for w in terms if w in own)
+
+    for text in texts[::50]:
+        want = sorted((-round(score(text.split(), own), 6), f"{k:05}") for k, own in enumerate(words))[:20]
+        assert [(-r["score"], r["id"]) for r in sorted(rows, key=lambda r: r["rank"]) if r["search"] == text] == want
+
+
 def test_drift_of_equal_and_disjoint_sides(spark):
     schema = "sector string, funding_round string, funding_amount_usd_mn double, days_since_funding int"
     old = spark.createDataFrame([("SaaS", "Seed", 12.0, 5), (None, None, None, None), ("SaaS", "Seed", float("nan"), 31)], schema)
