@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadforge.operators.analytics import small_dimension
@@ -12,26 +12,58 @@ from leadforge.session import checkpointed
 from leadforge.tables import once_per_key
 
 _FIELDS = [f for f in RAW_FIELDS if f != "article_url"]
+_GATHERED = 200_000  # records of one article that one task takes
 
 
 def story_history(raw: DataFrame, sources: DataFrame) -> DataFrame:
     """One row per version of an article's record: its fields, how many records in a row had
     them, from when to when they held, and which fields changed.
 
-    Listing pages, whose URL many stories share, are left out. Records and versions are
-    numbered over all tasks and neighbours meet by their numbers, so one article may have
-    any share of the records.
+    Listing pages, whose URL many stories share, are left out. The records of an article meet
+    in one task, by a single shuffle; those of articles with very many are numbered over all tasks.
     """
     bases = small_dimension(sources.select(F.col("base_url").alias("article_url")).distinct())
-    records = once_per_key(raw.select("ingest_seq", "landed_at", *RAW_FIELDS), "ingest_seq").filter("article_url <> ''")
-    ordered = rank_within_groups(records.join(bases, "article_url", "left_anti"), "article_url", [F.col("landed_at"), F.col("ingest_seq")], "place")
-    placed = ordered.transform(checkpointed)
+    records = raw.select("ingest_seq", "landed_at", *RAW_FIELDS).filter("article_url <> ''").join(bases, "article_url", "left_anti")
+    # Counted by a hash, which is short; an article that shares one with a large article may be spread as well.
+    article = F.xxhash64("article_url").alias("_article")
+    large = records.groupBy(article).count().filter(F.col("count") > _GATHERED).select("_article").transform(checkpointed)
+    if large.isEmpty():
+        return _gathered_history(records)
+    tagged = records.withColumn("_article", article)
+    few, many = (tagged.join(F.broadcast(large), "_article", how).drop("_article") for how in ("left_anti", "left_semi"))
+    return _gathered_history(few).unionByName(_spread_history(many))
+
+
+def _changed(earlier: Column) -> Column:
+    """Names of the fields that differ from the ``earlier`` record's; none without one."""
+    differ = F.filter(F.array(*[F.when(~F.col(f).eqNullSafe(earlier[f]), F.lit(f)) for f in _FIELDS]), lambda name: name.isNotNull())
+    return F.when(earlier.isNull(), F.array().cast("array<string>")).otherwise(differ)
+
+
+def _gathered_history(records: DataFrame) -> DataFrame:
+    """The versions, from windows over each article's records; all share one shuffle and sort."""
+    in_order = Window.partitionBy("article_url").orderBy("landed_at", "ingest_seq")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.lag("ingest_seq").over(in_order)
+    once = records.withColumn("_before", before).filter(F.col("_before").isNull() | (F.col("_before") != F.col("ingest_seq")))
+    placed = once.select("*", F.row_number().over(in_order).alias("place"), F.count("*").over(whole).alias("all"), F.lag(F.struct(*_FIELDS)).over(in_order).alias("earlier"))
+    starts = placed.withColumn("changed", _changed(F.col("earlier"))).filter(F.col("earlier").isNull() | (F.size("changed") > 0))
+    end = F.coalesce(F.lead("place").over(in_order), F.col("all") + 1)
+    return starts.select(
+        "article_url", F.row_number().over(in_order).cast("bigint").alias("version"), *_FIELDS, (end - F.col("place")).alias("records"),
+        F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(in_order).alias("valid_to"), "changed",
+    )
+
+
+def _spread_history(records: DataFrame) -> DataFrame:
+    """The versions of articles that may have any share of the records: records and versions
+    are numbered over all tasks, and neighbours meet by their numbers."""
+    once = once_per_key(records, "ingest_seq")
+    placed = rank_within_groups(once, "article_url", [F.col("landed_at"), F.col("ingest_seq")], "place").transform(checkpointed)
 
     earlier = placed.select("article_url", (F.col("place") + 1).alias("place"), F.struct(*_FIELDS).alias("earlier"))
-    changed = F.filter(F.array(*[F.when(~F.col(f).eqNullSafe(F.col("earlier")[f]), F.lit(f)) for f in _FIELDS]), lambda name: name.isNotNull())
-    compared = placed.join(earlier, ["article_url", "place"], "left").withColumn("changed", changed)
+    compared = placed.join(earlier, ["article_url", "place"], "left").withColumn("changed", _changed(F.col("earlier")))
     starts = compared.filter(F.col("earlier").isNull() | (F.size("changed") > 0))
-    starts = starts.withColumn("changed", F.when(F.col("earlier").isNull(), F.array().cast("array<string>")).otherwise(F.col("changed")))
     versions = rank_within_groups(starts.drop("earlier"), "article_url", [F.col("place")], "version").transform(checkpointed)
 
     following = versions.select("article_url", (F.col("version") - 1).alias("version"), F.col("place").alias("end"), F.col("landed_at").alias("valid_to"))
