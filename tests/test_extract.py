@@ -4,6 +4,7 @@ the extraction rules on the sample fetch log."""
 import os
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from leadforge.operators import crawl, extract, html_cards
@@ -130,3 +131,17 @@ def test_sql_table_function(spark):
         "SELECT page_id, c.card_pos, c.h2 FROM made_up_pages, LATERAL split_cards(html) c ORDER BY c.card_pos"
     ).collect()
     assert [(r["card_pos"], r["h2"]) for r in rows] == [(0, "Acme Pay - Funding"), (1, None), (2, None)]
+
+
+def card_batches(n_pages=300):
+    """What one Arrow batch of made-up pages becomes: each page has two cards and much markup."""
+    html = "<article>one</article>" + "<br>" * 5000 + "<article>two <b>{}</b></article>"
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(n_pages)), "html": [html.format(k) for k in range(n_pages)], "run_id": [k * 7 for k in range(n_pages)]})
+    return list(html_cards._cards_of_batches(("run_id",))(iter([pages])))
+
+
+def test_cards_of_a_large_batch_are_handed_over_in_parts():
+    parts = card_batches()
+    assert max(p.num_rows for p in parts) < 150 and sum(p.num_rows for p in parts) == 600
+    rows = [r for p in parts for r in p.to_pylist()]
+    assert all(r["run_id"] == r["page_id"] * 7 for r in rows)
