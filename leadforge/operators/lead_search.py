@@ -24,7 +24,7 @@ from leadforge.session import checkpointed
 
 _WORD = r"[\p{L}\p{M}\p{Nd}]+"
 _BLOCK_WORDS = 4_000_000  # words of the leads in one block
-_PART_SEARCHES = 30_000
+_PART_SEARCHES = 60_000
 _MARGIN = 1e-5  # more than rounding can make of two scores
 
 

@@ -145,3 +145,9 @@ def test_cards_of_a_large_batch_are_handed_over_in_parts():
     assert max(p.num_rows for p in parts) < 150 and sum(p.num_rows for p in parts) == 600
     rows = [r for p in parts for r in p.to_pylist()]
     assert all(r["run_id"] == r["page_id"] * 7 for r in rows)
+
+
+def test_cards_keep_their_positions_across_parts():
+    parts = card_batches()
+    assert len(parts) > 1
+    assert [(r["page_id"], r["card_pos"], r["tag"]) for p in parts for r in p.to_pylist()] == [(k, pos, "article") for k in range(300) for pos in (0, 1)]
