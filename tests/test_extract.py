@@ -151,3 +151,9 @@ def test_cards_keep_their_positions_across_parts():
     parts = card_batches()
     assert len(parts) > 1
     assert [(r["page_id"], r["card_pos"], r["tag"]) for p in parts for r in p.to_pylist()] == [(k, pos, "article") for k in range(300) for pos in (0, 1)]
+
+
+def test_card_texts_are_whole_across_parts():
+    parts = card_batches()
+    assert len(parts) > 1
+    assert [r["card_text"] for p in parts for r in p.to_pylist()] == [text for k in range(300) for text in ("one", f"two {k}")]
