@@ -1,21 +1,22 @@
-"""Byte-pair encoding and decoding of whole texts, by an index of pair occurrences.
+"""Byte-pair encoding and decoding of whole texts.
 
-Texts are taken in blocks. The distinct words of a block are laid out as one array of
-symbols, and every mergeable pair is mapped to all places where it occurs. Merges are then
-applied in ascending rank, each to all its places at once, and only the pairs around these
-places are indexed anew. So a block costs one step per rank that occurs, not one per word.
+Texts are taken in blocks. Arrow splits a block at white space and numbers its distinct
+pieces, so that each is split into words once and each distinct word is encoded once. The
+symbols of all words lie in one array, and each step merges the pair of lowest rank in
+every word: a block costs as many steps as its longest chain of merges, not one per word.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
-import re
-import string
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,12 +24,9 @@ from pyspark.sql import types as T
 from leadforge.llm.arrow import append_columns
 
 ID_BYTES = 4
-_REMEMBERED = 250_000
 # Unicode white space, which separates words in every text.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_ONLY_PYTHON_SPACE = re.compile("[\x1c-\x1f]")  # str.split takes these for white space too
-_GONE = -2  # the right half of a merged pair
-_NO_SYMBOL = -1
+_ONLY_ARROW_SPACE = "[\\x1c-\\x1f]"  # Arrow's splitting takes these for white space too
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> dict:
@@ -39,6 +37,11 @@ def read_tokenizer(spark: SparkSession, path: str) -> dict:
         return json.load(file)
 
 
+def _joined(parts: pa.LargeBinaryArray, offsets: np.ndarray | pa.Array) -> pa.LargeBinaryArray:
+    """Each run of parts between two offsets as one binary."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), parts), pa.scalar(b"", parts.type))
+
+
 class PairEncoder:
     """Encodes and decodes texts by the vocabulary and merges of a tokenizer's settings.
 
@@ -53,14 +56,14 @@ class PairEncoder:
             raise ValueError("only byte-level BPE tokenizers without a decoder are supported")
         self.nfc, self.lower = "NFC" in kinds, "Lowercase" in kinds
         split = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.words = regex.compile(split.replace("\\s", _SPACE)).findall
-        self.find_chunks = re.compile(f"[^{_SPACE}]+").findall
+        self.words = regex.compile("\n|" + split.replace("\\s", _SPACE)).findall
+        self.find_chunks = regex.compile(f"[^{_SPACE}]+").findall
 
         vocab = model["vocab"]
         added = {t["content"]: t["id"] for t in settings["added_tokens"]}
         names = {i: t for t, i in [*vocab.items(), *added.items()]}
         self.tokens = [names.get(i, "") for i in range(max(names) + 1)]
-        self.special = {t: np.uint32(i).tobytes() for t, i in added.items()}
+        self.special = added
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, added)) + ")").split if added else None
 
         # Bytes that are not printable stand in the vocabulary as the characters from 256 on.
@@ -72,123 +75,107 @@ class PairEncoder:
         self.final = np.array([vocab[c + end] for c in letters])
 
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        self.left = np.array([vocab[a] for a, _ in pairs])
-        self.right = np.array([vocab[b] for _, b in pairs])
         self.merged = np.array([vocab[a + b] for a, b in pairs])
-        codes = self.left * len(self.tokens) + self.right
+        codes = np.array([vocab[a] * len(self.tokens) + vocab[b] for a, b in pairs])
         self.rank = np.argsort(codes, kind="stable")
         self.codes = codes[self.rank]
-        self.known: dict[str, bytes] = {}
-
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each non-empty word, as packed unsigned 32-bit integers."""
-        if not words:
-            return []
-        octets = np.frombuffer(b"".join(words), np.uint8)
-        n = len(octets)
-        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
-        starts = np.concatenate([[0], ends[:-1]])
-        symbols = np.append(self.inner[octets], _NO_SYMBOL)
-        symbols[ends - 1] = self.final[octets[ends - 1]]
-        after, before = np.arange(1, n + 2), np.arange(-1, n)
-        after[ends - 1], before[starts] = n, n
-
-        places: dict[int, list[np.ndarray]] = {}
-        waiting: list[int] = []
-
-        def index(at: np.ndarray) -> None:
-            code = symbols[at] * len(self.tokens) + symbols[after[at]]
-            found = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
-            real = (self.codes[found] == code) & (symbols[after[at]] >= 0)
-            at, rank = at[real], self.rank[found[real]]
-            order = np.argsort(rank, kind="stable")
-            at, rank = at[order], rank[order]
-            cuts = np.flatnonzero(np.diff(rank)) + 1
-            for first, own in zip([0, *cuts.tolist()], np.split(at, cuts)):
-                if len(own):
-                    r = int(rank[first])
-                    if r not in places:
-                        places[r] = []
-                        heapq.heappush(waiting, r)
-                    places[r].append(own)
-
-        index(np.arange(n))
-        while waiting:
-            r = heapq.heappop(waiting)
-            at = np.sort(np.concatenate(places.pop(r)))
-            at = at[np.concatenate([[True], at[1:] != at[:-1]])]
-            at = at[(symbols[at] == self.left[r]) & (symbols[after[at]] == self.right[r])]
-            if self.left[r] == self.right[r] and len(at) > 1:
-                # In a run like "aaaa" every second place is taken, from the left.
-                fresh = np.concatenate([[True], after[at[:-1]] != at[1:]])
-                number = np.arange(len(at))
-                at = at[(number - np.maximum.accumulate(np.where(fresh, number, 0))) % 2 == 0]
-            if not len(at):
-                continue
-            taken = after[at]
-            symbols[at], symbols[taken] = self.merged[r], _GONE
-            after[at] = after[taken]
-            before[after[at]] = at
-            around = np.concatenate([at, before[at]])
-            index(around[around < n])
-
-        left = symbols[:n] >= 0
-        packed = symbols[:n][left].astype("<u4").tobytes()
-        to = (np.cumsum(np.add.reduceat(left.astype(np.int64), starts)) * ID_BYTES).tolist()
-        return [packed[a:b] for a, b in zip([0, *to], to)]
-
-    def _chunks(self, text: str | None) -> list[str]:
-        """The pieces of a text between white space."""
-        if not text:
-            return []
-        return self.find_chunks(text) if _ONLY_PYTHON_SPACE.search(text) else text.split()
-
-    def _split(self, chunk: str) -> list[str | bytes]:
-        """The words of a piece of text without white space; special tokens as their ids."""
-        if chunk.isascii() and not any(map(chunk.__contains__, self.special)):
-            word = chunk.rstrip(string.punctuation)
-            if word.isalpha():  # by far the most frequent case: letters, perhaps signs after them
-                signs = chunk[len(word) :]
-                word = word.lower() if self.lower else word
-                return [word, signs] if signs else [word]
-        out: list[str | bytes] = []
-        for part in self.split_special(chunk) if self.split_special else [chunk]:
+
+    def _ranks(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The rank of the merge of each symbol at ``at`` with the next one of its word; the number of merges if none."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        code = symbols[at] * len(self.tokens) + symbols[after]
+        found = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
+        real = (self.codes[found] == code) & (word[at] == word[after]) & (after > at)
+        return np.where(real, self.rank[found], len(self.codes))
+
+    def _encode_words(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        """The packed ids of each word; a line end has none, and a special token follows a space."""
+        sizes = pc.binary_length(words).to_numpy()
+        octets = np.frombuffer(words.buffers()[2], np.uint8, sizes.sum())
+        last = np.cumsum(sizes) - 1
+        symbols, word = self.inner[octets], np.repeat(np.arange(len(words)), sizes)
+        symbols[last] = self.final[octets[last]]
+        real = octets != ord("\n")
+        for token, number in self.special.items():
+            at = words.index(" " + token).as_py()
+            if at >= 0:
+                symbols[last[at]] = number
+                real[last[at] - sizes[at] + 1 : last[at]] = False
+        symbols, word = symbols[real], word[real]
+        ranks = self._ranks(symbols, word, np.arange(len(symbols)))
+        done = [(word[:0], symbols[:0])]
+        while len(symbols):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(word)))
+            left = lowest < len(self.codes)
+            done.append((word[~left], symbols[~left]))
+            at = np.flatnonzero(left & (ranks == lowest))
+            # In a run like "aaaa" every second place is taken, from the left.
+            number = np.arange(len(at))
+            fresh = np.diff(at, prepend=-2) != 1
+            at = at[(number - np.maximum.accumulate(np.where(fresh, number, 0))) % 2 == 0]
+            symbols[at] = self.merged[ranks[at]]
+            left[at + 1] = False
+            changed = np.zeros(len(symbols), bool)
+            changed[at] = changed[np.maximum(at - 1, 0)] = True
+            symbols, word, ranks, changed = symbols[left], word[left], ranks[left], np.flatnonzero(changed[left])
+            ranks[changed] = self._ranks(symbols, word, changed)
+
+        word, symbols = (np.concatenate(parts) for parts in zip(*done))
+        packed = symbols[np.argsort(word, kind="stable")].astype("<u4")
+        ends = np.cumsum(np.bincount(word, minlength=len(words))) * ID_BYTES
+        buffers = [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(packed)]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+
+    def _chunks(self, texts: pa.Array) -> pa.ListArray:
+        """The pieces of each text between white space; some may be empty."""
+        if pc.any(pc.match_substring_regex(texts, _ONLY_ARROW_SPACE)).as_py():
+            return pa.array([self.find_chunks(t or "") for t in texts.to_pylist()], pa.list_(pa.string()))
+        return pc.utf8_split_whitespace(texts)
+
+    def _words(self, text: str) -> list[str]:
+        """The words and line ends of a text, and its special tokens with a space before them."""
+        out: list[str] = []
+        for part in self.split_special(text) if self.split_special else [text]:
             if part in self.special:
-                out.append(self.special[part])
+                out.append(" " + part)
                 continue
             part = unicodedata.normalize("NFC", part) if self.nfc else part
-            # Letter by letter: the lower-case form must not depend on a letter's neighbours.
-            part = "".join(map(str.lower, part)) if self.lower else part
-            out += self.words(part)
+            # Only a sigma's lower-case form depends on its neighbours in Python, and must not here.
+            out += self.words(part.replace("Σ", "σ").lower() if self.lower else part)
         return out
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.StringArray | list[str | None]) -> list[bytes]:
         """The ids of each text, packed; a null text is empty."""
-        chunks = list(map(self._chunks, texts))
-        if len(self.known) > _REMEMBERED:
-            self.known = {}
-        new = list(set().union(*chunks) - self.known.keys())
-        split = list(map(self._split, new))
-        words = list({w for parts in split for w in parts if isinstance(w, str)})
-        ids = dict(zip(words, self.encode_words([w.encode() for w in words])))
-        for chunk, parts in zip(new, split):
-            self.known[chunk] = b"".join([ids[p] if isinstance(p, str) else p for p in parts])
-        look_up = self.known.__getitem__
-        return [b"".join(map(look_up, c)) for c in chunks]
+        chunks = self._chunks(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
+        pieces = chunks.flatten().dictionary_encode()
+        if not len(pieces):
+            return [b""] * len(texts)
+        # One piece on each line.
+        words = pa.array(self._words("\n".join(pieces.dictionary.to_numpy(zero_copy_only=False)) + "\n")).dictionary_encode()
+        ends = np.flatnonzero(words.indices.to_numpy() == words.dictionary.index("\n").as_py()) + 1
+        ids = _joined(self._encode_words(words.dictionary).take(words.indices), np.append(0, ends))
+        return _joined(ids.take(pieces.indices), chunks.offsets).to_pylist()
 
     def decode(self, packed: bytes) -> str:
         """The tokens' texts joined by spaces, special tokens included."""
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(settings: Broadcast) -> PairEncoder:
+    """The encoder for broadcast settings, built once for all tasks of a Python worker."""
+    return PairEncoder(settings.value)
+
+
 def with_token_ids(docs: DataFrame, settings: dict, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids``: the whole text's ids as little-endian unsigned 32-bit
     integers in one binary, empty for a null or blank text. A column of that name is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(settings)
 
     def start():
-        encoder = PairEncoder(shared.value)
-        return lambda rows: [encoder.encode(rows[text].to_pylist())]
+        encoder = shared_encoder(shared)
+        return lambda rows: [encoder.encode(rows[text])]
 
     return append_columns(docs, T.StructType([T.StructField("token_ids", T.BinaryType())]), start, text, block_bytes=8 << 20)
 
@@ -198,7 +185,7 @@ def with_decoded_text(encoded: DataFrame, settings: dict, token_ids: str = "toke
     shared = encoded.sparkSession.sparkContext.broadcast(settings)
 
     def start():
-        encoder = PairEncoder(shared.value)
+        encoder = shared_encoder(shared)
         return lambda rows: [[encoder.decode(ids or b"") for ids in rows[token_ids].to_pylist()]]
 
     return append_columns(encoded, T.StructType([T.StructField("decoded", T.StringType())]), start, token_ids)

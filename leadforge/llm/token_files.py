@@ -1,13 +1,14 @@
 """Compressed token files: adaptive context mixing and range coding of token ids.
 
-A file row holds whole documents' ids, numbered by frequency. They are cut into blocks
-that are coded independently, each from a fresh model and with a checksum. For every id,
-the ids last seen after the same two ids and after the same one id are predicted. Their
-past success weighs them against each other and against the block's plain id frequencies,
-and the mixed prediction drives a range coder.
+A file row holds whole documents' ids, numbered by frequency, and these frequencies. They
+are cut into blocks that are coded independently, each from a fresh model and with a
+checksum. For every id, the ids last seen after the same two ids and after the same one id
+are predicted. Their past success weighs them against each other and against the row's
+plain id frequencies, and the mixed prediction drives a range coder.
 
 All blocks of a row are coded side by side: each step handles one id of every block in
-numpy, which is why the model and the coder below work on arrays of blocks.
+numpy, which is why the model and the coder below work on arrays of blocks. They select by
+multiplying with truth values, since numpy's ``where`` is several times slower on mixed ones.
 """
 
 from __future__ import annotations
@@ -21,99 +22,81 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadforge.llm.arrow import blocks
-from leadforge.llm.bpe import PairEncoder
+from leadforge.llm.bpe import shared_encoder
 
 BLOCK_IDS = 2048
 ROW_IDS = 1 << 22
-_TOTAL_BITS = 16
-_TOTAL = 1 << _TOTAL_BITS
-_LOW_BITS = 8
+_MIX_BITS = 12
+_MIX = np.int32(1 << _MIX_BITS)
 _CONTEXT_BITS = 8
-_WORD, _TOP, _BOTTOM = np.uint64(16), np.uint64(1 << 48), np.uint64(1 << 32)
+_TOP_BITS, _WORD_BITS = 48, 16
+_LEAST_RANGE = 1 << _TOP_BITS - _WORD_BITS
+# What a guess's confidence changes by: after a miss with confidence 0 to 3, and after a hit.
+_CONFIDENCE = np.array([0, -1, -1, -1, 1, 1, 1, 0], np.int32)
 _FILE_TYPES = {
     "part": pa.int32(),
     "first": pa.int64(),
     "doc_ids": pa.list_(pa.int64()),
     "sizes": pa.list_(pa.int64()),
     "vocabulary": pa.binary(),
+    "frequencies": pa.binary(),
     "block_ids": pa.int32(),
     "blocks": pa.list_(pa.binary()),
     "checksums": pa.list_(pa.int64()),
 }
 FILE_SCHEMA = (
-    "part int, first bigint, doc_ids array<bigint>, sizes array<bigint>, vocabulary binary, block_ids int, "
-    "blocks array<binary>, checksums array<bigint>"
+    "part int, first bigint, doc_ids array<bigint>, sizes array<bigint>, vocabulary binary, "
+    "frequencies binary, block_ids int, blocks array<binary>, checksums array<bigint>"
 )
 
 
 class _RangeCoder:
-    """One range coder per block, with 64-bit bounds and 16-bit output. Given ``words``, it decodes."""
+    """One range coder per block, with 48-bit bounds and 16-bit output. Given ``words``, it decodes.
+
+    ``words`` has a column for each block. ``low`` is the range's lower end, or when decoding
+    how far the code lies above it.
+    """
 
     def __init__(self, n: int, words: np.ndarray | None = None, room: int = 0):
-        self.low, self.range = np.zeros(n, np.uint64), np.full(n, 2**64 - 1, np.uint64)
-        self.decodes = words is not None
-        self.words = words if self.decodes else np.zeros((n, room), np.uint16)
-        self.at = np.full(n, 4 if self.decodes else 0)
+        self.n, self.decodes = n, words is not None
+        self.range = np.full(n, (1 << _TOP_BITS) - 1)
+        self.at = np.arange(n)
+        self.low = np.zeros(n, np.int64)
+        self.words = words.ravel() if self.decodes else np.zeros(n * room, np.int32)
         if self.decodes:
-            self.code = sum(words[:, k].astype(np.uint64) << np.uint64(48 - 16 * k) for k in range(4))
-
-    def target(self, own: np.ndarray) -> np.ndarray:
-        """Where the next symbol lies between 0 and ``_TOTAL``."""
-        return ((self.code[own] - self.low[own]) // (self.range[own] >> _WORD)).astype(np.int64)
-
-    def narrow(self, own: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-        """Go to the part of the range that stands for a symbol, and shift out settled bits."""
-        unit = self.range[own] >> _WORD
-        low = self.low[own] + unit * start.astype(np.uint64)
-        width = unit * size.astype(np.uint64)
-        self.low[own], self.range[own] = low, width
-        while True:
-            settled = (low ^ (low + width - np.uint64(1))) < _TOP
-            shift = np.flatnonzero(settled | (width < _BOTTOM))
-            if not len(shift):
-                return
-            own, low, width, settled = own[shift], low[shift], width[shift], settled[shift]
-            # A narrow range across a border can't settle; it is cut at the border.
-            width = np.where(settled, width, _BOTTOM - (low & (_BOTTOM - np.uint64(1))))
+            for word in words[:3]:
+                self.low = self.low << _WORD_BITS | word
+            self.at += 3 * n
+
+    def narrow(self, start: np.ndarray, size: np.ndarray) -> None:
+        """Go to the part of the range that stands for a symbol."""
+        (np.subtract if self.decodes else np.add)(self.low, start, out=self.low)
+        self.range = size
+
+    def shift(self) -> None:
+        """Make narrow ranges wide again by moving a word out, or in when decoding."""
+        some = np.flatnonzero(self.range < _LEAST_RANGE)
+        while len(some):
+            at, low, size = self.at[some], self.low[some], self.range[some] << _WORD_BITS
             if self.decodes:
-                self.code[own] = (self.code[own] << _WORD) | self.words[own, self.at[own]]
+                self.low[some] = low << _WORD_BITS | self.words.take(at, mode="clip")
             else:
-                self.words[own, self.at[own]] = low >> np.uint64(48)
-            self.at[own] += 1
-            low, width = low << _WORD, width << _WORD
-            self.low[own], self.range[own] = low, width
+                self.words[at] = low >> _TOP_BITS - _WORD_BITS  # may hold a carry above its 16 bits
+                self.low[some] = (low & _LEAST_RANGE - 1) << _WORD_BITS
+            self.at[some], self.range[some] = at + self.n, size
+            some = some[size < _LEAST_RANGE]
 
     def finish(self) -> list[bytes]:
-        for k in range(4):
-            self.words[np.arange(len(self.at)), self.at + k] = (self.low >> np.uint64(48 - 16 * k)) & np.uint64(0xFFFF)
-        return [w[: n + 4].astype("<u2").tobytes() for w, n in zip(self.words, self.at)]
-
-
-class _Frequencies:
-    """Adaptive symbol frequencies of each block; new counts take effect at ``refresh``."""
-
-    def __init__(self, n: int, size: int):
-        self.counts = np.ones((n, size), np.int32)
-        self.shift = np.arange(n, dtype=np.int32)[:, None] * _TOTAL
-        self.refresh()
-
-    def refresh(self) -> None:
-        size = self.counts.shape[1]
-        sums = np.cumsum(self.counts, axis=1, dtype=np.float64)
-        limits = np.zeros((len(sums), size + 1), np.int32)
-        limits[:, 1:] = np.arange(1, size + 1) + np.floor(sums * (_TOTAL - size) / sums[:, -1:])
-        self.limits = limits
-        self.all_limits = (limits[:, :-1] + self.shift).ravel()  # ascending over all blocks
-
-    def code(self, coder: _RangeCoder, own: np.ndarray, symbol: np.ndarray | None) -> np.ndarray:
-        if symbol is None:
-            wanted = (coder.target(own) + own * _TOTAL).astype(np.int32)
-            where = np.searchsorted(self.all_limits, wanted, side="right") - 1
-            symbol = where - own * self.counts.shape[1]
-        start = self.limits[own, symbol]
-        coder.narrow(own, start, self.limits[own, symbol + 1] - start)
-        self.counts[own, symbol] += 24
-        return symbol
+        for _ in range(3):
+            self.words[self.at] = self.low >> _TOP_BITS - _WORD_BITS
+            self.low = (self.low & _LEAST_RANGE - 1) << _WORD_BITS
+            self.at += self.n
+        sizes = self.at // self.n
+        words = self.words[: sizes.max() * self.n].reshape(-1, self.n)
+        while (carry := words >> _WORD_BITS).any():
+            words &= (1 << _WORD_BITS) - 1
+            words[:-1] += carry[1:]
+        return [own[:size].tobytes() for own, size in zip(np.ascontiguousarray(words.T.astype("<u2")), sizes)]
 
 
 class _Guesses:
@@ -122,60 +105,65 @@ class _Guesses:
     def __init__(self, n: int):
         self.base = np.arange(n) << _CONTEXT_BITS
         self.table = np.zeros(n << _CONTEXT_BITS, np.int32)  # id and, in two bits, confidence
-        self.right = np.tile(np.array([2000, 16000, 32000, 48000]), (n, 1)).ravel()  # of _TOTAL, by confidence
+        self.right = np.tile(np.array([2000, 16000, 32000, 48000], np.int32), n)  # of 65,536, by confidence
         self.row = np.arange(n) * 4
 
     def look(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The guesses and their weights, out of ``_MIX``."""
         self.slot = self.base + (context & ((1 << _CONTEXT_BITS) - 1))
-        self.entry = self.table[self.slot]
+        self.entry = self.table.take(self.slot, mode="clip")
         self.sure = self.entry & 3
-        self.trust = self.right[self.row + self.sure]
-        return self.entry >> 2, self.trust
+        self.place = self.row + self.sure
+        self.trust = self.right.take(self.place, mode="clip")
+        self.guess = self.entry >> 2
+        return self.guess, self.trust >> 16 - _MIX_BITS
 
     def learn(self, symbol: np.ndarray) -> None:
-        hit = self.entry >> 2 == symbol
-        missed = np.where(self.sure == 0, symbol << 2, self.entry - 1)
-        self.table[self.slot] = np.where(hit, self.entry + (self.sure < 3), missed)
-        self.right[self.row + self.sure] = self.trust + ((np.where(hit, 61000, 600) - self.trust) >> 4)
-
-
-def _code_blocks(coder: _RangeCoder, n: int, length: int, alphabet: int, symbols: np.ndarray | None) -> np.ndarray:
-    """Encode ``symbols`` (blocks x length), or decode and return them."""
-    out = np.zeros((length, n), np.int64) if symbols is None else np.ascontiguousarray(symbols.T)
-    every = np.arange(n)
+        hit = (self.guess == symbol).astype(np.int32)
+        fresh = (self.sure == 0) * ((symbol << 2) - self.entry)  # an unsure guess gives way
+        self.table[self.slot] = self.entry + fresh + _CONFIDENCE.take(self.sure + 4 * hit, mode="clip")
+        # Goes a sixteenth of the way to 61,000 or 600, so that every prediction keeps some weight.
+        self.right[self.place] = self.trust - (self.trust - 600 >> 4) + hit * 3775
+
+
+def _code_blocks(coder: _RangeCoder, length: int, counts: np.ndarray, symbols: np.ndarray | None) -> np.ndarray:
+    """Encode ``symbols`` (blocks x length), or decode and return them; ``counts`` are their frequencies."""
+    n, alphabet = coder.n, np.int32(len(counts))
+    bits = max(16, len(counts).bit_length() + 1)
+    sums = np.cumsum(counts, dtype=np.int64)
+    limits = np.append(0, np.arange(1, alphabet + 1) + sums * ((1 << bits) - len(counts)) // sums[-1])
+    found = np.repeat(np.arange(alphabet, dtype=np.int32), np.diff(limits))
+    # After the last symbol comes the whole range, for ids that were guessed.
+    starts, sizes = np.append(limits[:-1], 0), np.append(np.diff(limits), 1 << bits)
+
+    out = np.zeros((length, n), np.int32) if symbols is None else np.ascontiguousarray(symbols.T, np.int32)
     second, first = _Guesses(n), _Guesses(n)
-    high = _Frequencies(n, (alphabet >> _LOW_BITS) + 1)
-    lows = [_Frequencies(n, 1 << _LOW_BITS) for _ in range(2)]  # for the most frequent ids, and the others
-    last, before = np.zeros(n, np.int64), np.zeros(n, np.int64)
+    last = before = np.zeros(n, np.int32)
     for step in range(length):
-        if step % 512 == 0 or step in (16, 48, 128, 256):
-            for f in (high, *lows):
-                f.refresh()
         two, share = second.look((last * 40503 + before * 30011) >> 5)
         one, rest = first.look(last)
-        rest = ((_TOTAL - share) * rest >> _TOTAL_BITS) + 1
+        rest = ((_MIX - share) * rest >> _MIX_BITS) * (one != two)
         # The range is divided among the guess by two ids, the guess by one, and all ids.
+        unit = coder.range >> _MIX_BITS
         if symbols is None:
-            target = coder.target(every)
-            kind = (target >= share).astype(np.int64) + (target >= share + rest)
+            missed, plain = coder.low >= unit * share, coder.low >= unit * (share + rest)
         else:
-            kind = np.where(out[step] == two, 0, np.where(out[step] == one, 1, 2))
-        start = np.choose(kind, [0, share, share + rest])
-        coder.narrow(every, start, np.choose(kind, [share, rest, _TOTAL - share - rest]))
-        own = np.flatnonzero(kind == 2)
-        plain = None if symbols is None else out[step, own]
-        top = high.code(coder, own, None if plain is None else plain >> _LOW_BITS)
+            symbol = out[step]
+            missed = symbol != two
+            plain = missed & (symbol != one)
+        size = share + missed * (rest - share) + plain * (_MIX - share - 2 * rest)
+        coder.narrow(unit * (missed * share + plain * rest), unit * size)
+        unit = coder.range >> bits
         if symbols is None:
-            out[step] = np.where(kind == 0, two, one)
-            out[step, own] = top << _LOW_BITS
-        for model, chosen in zip(lows, (top == 0, top > 0)):
-            some = own[chosen]
-            low = model.code(coder, some, None if plain is None else plain[chosen] & ((1 << _LOW_BITS) - 1))
-            if symbols is None:
-                out[step, some] += low
-        second.learn(out[step])
-        first.learn(out[step])
-        last, before = out[step], last
+            symbol = two + missed * (one - two)
+            symbol += plain * (found.take((coder.low / unit).astype(np.int64), mode="clip") - symbol)
+            out[step] = symbol
+        chosen = alphabet + plain * (symbol - alphabet)
+        coder.narrow(unit * starts.take(chosen, mode="clip"), unit * sizes.take(chosen, mode="clip"))
+        coder.shift()
+        second.learn(symbol)
+        first.learn(symbol)
+        last, before = symbol, last
     return out.T
 
 
@@ -189,11 +177,12 @@ def encode_ids(ids: np.ndarray) -> dict:
     n = -(-len(ids) // length)
     padded = np.zeros(n * length, np.int64)
     padded[: len(ids)] = number[ids]
-    coder = _RangeCoder(n, room=4 * length + 8)
-    _code_blocks(coder, n, length, len(vocabulary), padded.reshape(n, length))
+    coder = _RangeCoder(n, room=2 * length + 3)  # an id takes two words at most
+    _code_blocks(coder, length, counts[vocabulary], padded.reshape(n, length))
     packed = ids.astype("<u4").tobytes()
     return {
         "vocabulary": vocabulary.astype("<u4").tobytes(),
+        "frequencies": counts[vocabulary].astype("<u4").tobytes(),
         "block_ids": length,
         "blocks": coder.finish(),
         "checksums": [zlib.crc32(packed[at : at + 4 * length]) for at in range(0, len(packed), 4 * length)],
@@ -203,10 +192,11 @@ def encode_ids(ids: np.ndarray) -> dict:
 def decode_ids(row: dict, total: int) -> np.ndarray:
     """The ids of a row; raises ``ValueError`` if a block doesn't match its checksum."""
     vocabulary, length, n = np.frombuffer(row["vocabulary"], "<u4"), row["block_ids"], len(row["blocks"])
-    words = np.zeros((n, max(map(len, row["blocks"])) // 2 + 8), np.uint16)
+    words = np.zeros((n, max(map(len, row["blocks"])) // 2), np.int32)
     for own, block in zip(words, row["blocks"]):
         own[: len(block) // 2] = np.frombuffer(block, "<u2")
-    numbers = _code_blocks(_RangeCoder(n, words), n, length, len(vocabulary), None).ravel()[:total]
+    coder = _RangeCoder(n, np.ascontiguousarray(words.T))
+    numbers = _code_blocks(coder, length, np.frombuffer(row["frequencies"], "<u4"), None).ravel()[:total]
     ids = vocabulary[np.minimum(numbers, len(vocabulary) - 1)]
     packed = ids.tobytes()
     for k, checksum in enumerate(row["checksums"]):
@@ -229,7 +219,7 @@ def write_token_files(docs: DataFrame, path: str, settings: dict, end_id: int, i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part = PairEncoder(shared.value), TaskContext.get().partitionId()
+        encoder, part = shared_encoder(shared), TaskContext.get().partitionId()
         numbers: list[int | None] = []
         texts: list[bytes] = []
         first = held = 0
@@ -241,7 +231,7 @@ def write_token_files(docs: DataFrame, path: str, settings: dict, end_id: int, i
 
         for batch in batches:
             for some in blocks(batch, "text"):
-                for number, ids in zip(some["id"].to_pylist(), encoder.encode(some["text"].to_pylist())):
+                for number, ids in zip(some["id"].to_pylist(), encoder.encode(some["text"])):
                     numbers.append(number)
                     texts.append(ids + end)
                     held += len(texts[-1]) // 4

@@ -66,6 +66,14 @@ def test_pairs_of_equal_letters_merge_from_the_left(settings, tokenizer_file):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_words_are_merged_together_and_not_rank_by_rank(settings, monkeypatch):
+    rng, searches, search = random.Random(4), [], np.searchsorted
+    texts = [" ".join("".join(rng.choices("abehilnorst", k=8)) for _ in range(500)) for _ in range(4)]
+    encoder = bpe.PairEncoder(settings)
+    monkeypatch.setattr(np, "searchsorted", lambda *a, **k: searches.append(1) or search(*a, **k))
+    assert all(encoder.encode(texts)) and len(searches) <= 8
+
+
 def test_language_counts_do_not_depend_on_where_long_texts_are_cut(monkeypatch):
     texts = ["Straße nach İzmir, " * 9, "ab", "", "x" * 15, "y" * 16]
 
@@ -184,6 +192,12 @@ def test_blocks_round_trip_and_notice_damage(n):
         token_files.decode_ids(row | {"blocks": [bytes(damaged), *row["blocks"][1:]]}, n)
 
 
+def test_short_blocks_start_with_the_frequencies_of_their_row():
+    ids = np.minimum(np.random.default_rng(1).zipf(1.3, 50_000), 20_000)
+    share = np.bincount(ids)[ids] / len(ids)
+    assert 8 * sum(map(len, token_files.encode_ids(ids)["blocks"])) < 1.1 * -np.log2(share).sum()
+
+
 def test_language_of_held_out_and_odd_texts(spark, odd_docs, no_docs):
     rng = random.Random(5)
     words = {"aa": "the and with thing from".split(), "bb": "der und mit ding von".split()}
